@@ -23,33 +23,41 @@ from pyspark.sql import functions as F
 DEFAULT_FANOUT = 512
 
 
-def _sorted_steps(pos: str, mul: str, adds: Sequence[str]) -> Column:
-    fields = [F.col(pos).alias("p"), F.col(mul).alias("m")]
+def _sorted_steps(pos: str, mul: str | None, adds: Sequence[str]) -> Column:
+    fields = [F.col(pos).alias("p"), (F.lit(1.0) if mul is None else F.col(mul)).alias("m")]
     fields += [F.col(c).alias(f"x{j}") for j, c in enumerate(adds)]
     return F.sort_array(F.collect_list(F.struct(*fields)))
 
 
-def _emit_entering(steps: Column, starts: Sequence[Column], n: int) -> Column:
+def _emit_entering(steps: Column, starts: Sequence[Column], types: Sequence[str], plain: bool) -> Column:
     """Fold sorted steps from ``starts``; return an array of (p, value entering p)."""
-    out_type = "array<struct<p:long," + ",".join(f"o{j}:double" for j in range(n)) + ">>"
-    init = F.struct(*[s.cast("double").alias(f"y{j}") for j, s in enumerate(starts)],
+    n = len(types)
+    out_type = "array<struct<p:long," + ",".join(f"o{j}:{t}" for j, t in enumerate(types)) + ">>"
+    init = F.struct(*[s.cast(types[j]).alias(f"y{j}") for j, s in enumerate(starts)],
                     F.array().cast(out_type).alias("out"))
 
     def step(acc, r):
         entering = F.struct(r["p"].cast("long").alias("p"), *[acc[f"y{j}"].alias(f"o{j}") for j in range(n)])
-        nxt = [(r["m"] * acc[f"y{j}"] + r[f"x{j}"]).alias(f"y{j}") for j in range(n)]
+        if plain:
+            nxt = [(acc[f"y{j}"] + r[f"x{j}"]).cast(types[j]).alias(f"y{j}") for j in range(n)]
+        else:
+            nxt = [(r["m"] * acc[f"y{j}"] + r[f"x{j}"]).alias(f"y{j}") for j in range(n)]
         return F.struct(*nxt, F.array_append(acc["out"], entering).alias("out"))
 
     return F.aggregate(steps, init, step)["out"]
 
 
-def _compose(steps: Column, n: int) -> Column:
+def _compose(steps: Column, types: Sequence[str], plain: bool) -> Column:
     """Compose sorted steps into one map: struct(m, x0..x(n-1))."""
-    init = F.struct(F.lit(1.0).alias("m"), *[F.lit(0.0).alias(f"x{j}") for j in range(n)])
+    n = len(types)
+    init = F.struct(F.lit(1.0).alias("m"), *[F.lit(0).cast(t).alias(f"x{j}") for j, t in enumerate(types)])
 
     def step(acc, r):
-        return F.struct((r["m"] * acc["m"]).alias("m"),
-                        *[(r["m"] * acc[f"x{j}"] + r[f"x{j}"]).alias(f"x{j}") for j in range(n)])
+        if plain:
+            xs = [(acc[f"x{j}"] + r[f"x{j}"]).cast(types[j]).alias(f"x{j}") for j in range(n)]
+        else:
+            xs = [(r["m"] * acc[f"x{j}"] + r[f"x{j}"]).alias(f"x{j}") for j in range(n)]
+        return F.struct((r["m"] * acc["m"]).alias("m"), *xs)
 
     return F.aggregate(steps, init, step)
 
@@ -58,12 +66,13 @@ def entering_values(
     steps: DataFrame,
     keys: Sequence[str],
     pos: str,
-    mul: str,
+    mul: str | None,
     adds: Sequence[str],
     seeds: Sequence[str],
     outs: Sequence[str],
     max_steps: int,
     fanout: int = DEFAULT_FANOUT,
+    types: Sequence[str] | None = None,
 ) -> DataFrame:
     """Value entering every step of per-key affine recurrences sharing ``mul``.
 
@@ -71,16 +80,20 @@ def entering_values(
     multiplier ``mul``, one additive column per recurrence in ``adds`` and the
     per-key seeds in ``seeds`` (repeated on every row).  Returns
     ``keys, pos, outs`` where ``outs[j]`` is recurrence ``j`` entering ``pos``.
-    ``max_steps`` bounds the number of steps of any key.
+    ``max_steps`` bounds the number of steps of any key.  With ``mul=None``
+    the recurrences are plain running sums, computed exactly in ``types``
+    (default double; use ``bigint`` for integer totals).
     """
     keys, adds, seeds, outs = list(keys), list(adds), list(seeds), list(outs)
     n = len(adds)
+    types = list(types or ["double"] * n)
+    plain = mul is None
     if max_steps <= fanout:
         grouped = steps.groupBy(*keys).agg(
             _sorted_steps(pos, mul, adds).alias("_steps"), *[F.first(s).alias(f"_s{j}") for j, s in enumerate(seeds)]
         )
         emitted = grouped.select(
-            *keys, F.inline(_emit_entering(F.col("_steps"), [F.col(f"_s{j}") for j in range(n)], n))
+            *keys, F.inline(_emit_entering(F.col("_steps"), [F.col(f"_s{j}") for j in range(n)], types, plain))
         )
         return emitted.select(*keys, F.col("p").alias(pos), *[F.col(f"o{j}").alias(o) for j, o in enumerate(outs)])
 
@@ -89,16 +102,18 @@ def entering_values(
     grouped = tagged.groupBy(*keys, grp).agg(
         _sorted_steps(pos, mul, adds).alias("_steps"), *[F.first(s).alias(f"_s{j}") for j, s in enumerate(seeds)]
     )
-    composed = grouped.select(*keys, grp, *[f"_s{j}" for j in range(n)], _compose(F.col("_steps"), n).alias("_c"))
+    composed = grouped.select(
+        *keys, grp, *[f"_s{j}" for j in range(n)], _compose(F.col("_steps"), types, plain).alias("_c")
+    )
     group_steps = composed.select(
         *keys, grp, F.col("_c.m").alias("_m"), *[F.col(f"_c.x{j}").alias(f"_x{j}") for j in range(n)],
         *[f"_s{j}" for j in range(n)],
     )
     group_in = entering_values(
-        group_steps, keys, grp, "_m", [f"_x{j}" for j in range(n)], [f"_s{j}" for j in range(n)],
-        [f"_g{j}" for j in range(n)], max_steps // fanout + 1, fanout,
+        group_steps, keys, grp, None if plain else "_m", [f"_x{j}" for j in range(n)], [f"_s{j}" for j in range(n)],
+        [f"_g{j}" for j in range(n)], max_steps // fanout + 1, fanout, types,
     )
     expanded = grouped.join(group_in, [*keys, grp]).select(
-        *keys, F.inline(_emit_entering(F.col("_steps"), [F.col(f"_g{j}") for j in range(n)], n))
+        *keys, F.inline(_emit_entering(F.col("_steps"), [F.col(f"_g{j}") for j in range(n)], types, plain))
     )
     return expanded.select(*keys, F.col("p").alias(pos), *[F.col(f"o{j}").alias(o) for j, o in enumerate(outs)])

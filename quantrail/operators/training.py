@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from quantrail.functions.clean import all_finite, finite
 from quantrail.operators import kernels
 from quantrail.operators.blocks import BlockedSeries
-from quantrail.session import scratch_path
+from quantrail.session import path_exists, scratch_path
 from quantrail.operators.epoch import RUN_KEYS, STATE_COLUMNS, _joined, epoch_totals, next_state
 
 RESULT_COLUMNS = ["run_id", "symbol", "theta", "f", "d", "a", "b", "first_bad_epoch", "max_abs_theta_r"]
@@ -29,13 +29,6 @@ def state_is_finite() -> F.Column:
     return all_finite("theta") & all_finite("d") & finite("f") & finite("a") & finite("b")
 
 
-def _hadoop_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(jpath))
-
-
 def _epoch_path(state_dir: str, epoch: int) -> str:
     return f"{state_dir.rstrip('/')}/epoch={epoch:04d}"
 
@@ -43,7 +36,7 @@ def _epoch_path(state_dir: str, epoch: int) -> str:
 def _resume_point(spark: SparkSession, state_dir: str, max_epochs: int) -> int:
     done = 0
     for e in range(1, max_epochs + 1):
-        if _hadoop_exists(spark, _epoch_path(state_dir, e) + "/_SUCCESS"):
+        if path_exists(spark, _epoch_path(state_dir, e) + "/_SUCCESS"):
             done = e
         else:
             break
