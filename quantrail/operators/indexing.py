@@ -7,6 +7,12 @@ so that every partition holds a contiguous, similarly sized slice of the
 global order (a hot key simply spans many partitions).  Each row's position
 inside its partition comes from ``monotonically_increasing_id``; a small table
 of per-(key, partition) counts turns those positions into global numbers.
+
+The range bounds come from sampling the input, and the order in which a
+shuffle delivers rows is not fixed, so two evaluations of the same plan may
+choose different bounds.  The partitioned rows are therefore written once to
+the shared work folder, and both the positions and the per-slice counts are
+read from that table.
 """
 
 from __future__ import annotations
@@ -16,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quantrail.session import materialize
+
 _POS_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
 
 
@@ -38,12 +46,13 @@ def dense_index(
     """
     keys, order = list(keys), list(order)
     parts = num_partitions or default_partitions(df)
-    ranged = (
+    ranged = materialize(
         df.repartitionByRange(parts, *keys, *order)
         .sortWithinPartitions(*keys, *order)
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright("_mid", _POS_BITS))
-        .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << _POS_BITS) - 1)))
+        .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << _POS_BITS) - 1))),
+        "dense-index",
     )
     # One row per (key, partition) slice: at most partitions + keys rows.
     slices = ranged.groupBy(*keys, "_part").agg(

@@ -46,7 +46,7 @@ def read_bars_for_symbols(spark: SparkSession, root: str, symbols: Sequence[str]
     if not wanted:
         return raw.limit(0).toDF(*POSITIONAL_NAMES)
     cleaned = clean_symbol("symbol")
-    matched = raw.where(cleaned.isin(wanted))
+    matched = raw.where(F.col("symbol").isNotNull() & cleaned.isin(wanted))
     return matched.toDF(*POSITIONAL_NAMES)
 
 
