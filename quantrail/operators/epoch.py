@@ -40,6 +40,8 @@ def state_for_runs(symbols: DataFrame, runs: list[RunSettings]) -> DataFrame:
     enter the plan as literal columns; each symbol row is expanded once per
     run.
     """
+    if not runs:
+        raise ValueError("at least one run setting is needed")
     settings = F.array(*[r.literal() for r in runs])
     return symbols.select("symbol").distinct().select("symbol", F.explode(settings).alias("r")).select(
         "r.run_id", "symbol", F.col("r.theta0").alias("theta"), F.col("r.f0").alias("f"),

@@ -97,7 +97,7 @@ def entering_values(
         )
         return emitted.select(*keys, F.col("p").alias(pos), *[F.col(f"o{j}").alias(o) for j, o in enumerate(outs)])
 
-    grp = "_grp"
+    grp = f"{pos}_grp"  # a new name per nesting level
     tagged = steps.withColumn(grp, F.expr(f"{pos} div {fanout}"))
     grouped = tagged.groupBy(*keys, grp).agg(
         _sorted_steps(pos, mul, adds).alias("_steps"), *[F.first(s).alias(f"_s{j}") for j, s in enumerate(seeds)]
