@@ -97,7 +97,7 @@ def _sequential(xs, theta, f, a, b, d, delta, eta, rho, tie, epochs):
     return theta, f, a, b
 
 
-@pytest.mark.parametrize("block_size", [4096, 7])
+@pytest.mark.parametrize("block_size", [4096, 7, 40])
 def test_training_matches_sequential_loop(spark, odd, block_size):
     from quantrail.sources import daily
     s = daily.daily_series(daily.read_daily_bars(spark, odd)).cache()
