@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quantrail.llm import byte_bpe, personal_data, quality_rules, token_count
+from quantrail.llm import byte_bpe, main_text, personal_data, quality_rules, quality_score, token_count, url_rules
 from quantrail.session import materialize
 
 #: The rank file in the tokenizer folder.
@@ -30,6 +30,12 @@ def hex_sha256(value: Column) -> Column:
     return F.sha2(value.cast("binary"), 256)
 
 
+def extract_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read(spark, folder, "pages").select("page_id", "url", main_text.extract("html").alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document and decode the ids again, with a digest of each.
 
@@ -61,6 +67,18 @@ def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality score of every document, learned from two thirds of the labels.
+
+    The other third, by a checksum of the document id, is held out for testing.
+    """
+    docs, labels = read(spark, folder, "documents"), read(spark, folder, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = quality_score.fit(docs, labels.where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), model.score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
 def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """The number of greedy longest-match tokens of every document."""
     docs = read(spark, folder, "documents")
@@ -75,3 +93,18 @@ def apply_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     judged = quality_rules.judge(measured, cutoffs)
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judged.select("doc_id", *[f"measures.{c}" for c in counts], "base_failed", "kept", "broken")
+
+
+#: The site rules of the corpus.
+URL_RULES = [
+    url_rules.Rule("allow", "com", "/"),
+    url_rules.Rule("block", "example.com", "/en/"),
+    url_rules.Rule("allow", "www.example.com", "/en/"),
+    url_rules.Rule("block", "net", "/es/"),
+    url_rules.Rule("block", "net", "/fr/"),
+]
+
+
+def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page by the site rules and by its aliases."""
+    return url_rules.judge(read(spark, folder, "pages"), URL_RULES)
