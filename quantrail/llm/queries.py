@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quantrail.llm import byte_bpe, main_text, personal_data, quality_rules, quality_score, token_count, url_rules
+from quantrail.llm import benchmark_leaks, byte_bpe, main_text, personal_data, quality_rules, quality_score, token_count, url_rules
 from quantrail.session import materialize
 
 #: The rank file in the tokenizer folder.
@@ -108,3 +108,10 @@ URL_RULES = [
 def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page by the site rules and by its aliases."""
     return url_rules.judge(read(spark, folder, "pages"), URL_RULES)
+
+
+def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per document and test item that the document contains."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    leaks = benchmark_leaks.find_leaks(docs, read(spark, folder, "benchmark"))
+    return leaks.select("doc_id", F.inline("leaks"))
