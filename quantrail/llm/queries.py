@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quantrail.llm import benchmark_leaks, byte_bpe, main_text, personal_data, quality_rules, quality_score, token_count, url_rules
+from quantrail.llm import benchmark_leaks, byte_bpe, main_text, personal_data, quality_rules, quality_score, repeated_spans, token_count, url_rules
 from quantrail.session import materialize
 
 #: The rank file in the tokenizer folder.
@@ -115,3 +115,11 @@ def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     docs = read(spark, folder, "documents").select("doc_id", "text")
     leaks = benchmark_leaks.find_leaks(docs, read(spark, folder, "benchmark"))
     return leaks.select("doc_id", F.inline("leaks"))
+
+
+def remove_repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the 50-word spans that an earlier one has."""
+    docs = repeated_spans.remove_repeats(read(spark, folder, "documents").select("doc_id", "text"))
+    return docs.select(
+        "doc_id", "deduplicated.n_words", "deduplicated.n_removed", hex_sha256(F.col("deduplicated.kept")).alias("kept_sha256")
+    )
