@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quantrail.llm import benchmark_leaks, byte_bpe, main_text, personal_data, quality_rules, quality_score, repeated_spans, token_count, url_rules
+from quantrail.llm import benchmark_leaks, byte_bpe, main_text, near_duplicates, personal_data, quality_rules, quality_score, repeated_spans, token_count, url_rules
 from quantrail.session import materialize
 
 #: The rank file in the tokenizer folder.
@@ -123,3 +123,8 @@ def remove_repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
     return docs.select(
         "doc_id", "deduplicated.n_words", "deduplicated.n_removed", hex_sha256(F.col("deduplicated.kept")).alias("kept_sha256")
     )
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to."""
+    return near_duplicates.group_duplicates(read(spark, folder, "documents"))
