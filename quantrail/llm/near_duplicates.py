@@ -9,9 +9,9 @@ later than every slot's first point, so most shingles are looked at once.
 Texts whose signatures agree in a whole band share a bucket.  Exact copies are
 one text from the start.  In each bucket all texts are compared with one pivot,
 on the texts themselves, and links become groups through connected components.
-Buckets that still hold several groups go on with other pivots; once those find
-nothing more, what is left in them is compared across groups.  A bucket of many
-copies thus costs a few comparisons per text and loses no link.
+Buckets that still hold several groups go on with other pivots, one chosen at
+random in each bucket, until a whole turn links nothing more.  A bucket of many
+copies thus costs a few comparisons per text instead of all pairs.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ SHINGLE = 5
 BANDS, ROWS = 28, 6
 
 #: Bytes of text handled together; it bounds a task's memory.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 400_000
 
 
 def shingles(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -148,7 +148,7 @@ def group_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", t
 def linked(buckets: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """``a, b``: each text of ``buckets`` and the first one of its group."""
     grouped = buckets.withColumn("group", F.col("first"))
-    turn, found = 0, True
+    turn, found, tested = 0, True, None
     while found:
         # One order of pivots for all buckets first, which links most copies to
         # the same text; then another pivot in every bucket.
@@ -158,23 +158,28 @@ def linked(buckets: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
             .agg(F.min("group").alias("low"), F.max("group").alias("high"), F.min_by(F.struct("first", "group"), order).alias("pivot"))
             .where("low < high")
         )
+        own, other = F.struct("first", "group"), F.col("pivot")
         pairs = grouped.join(mixed, "bucket").where("group != pivot.group")
-        pairs = pairs.select("first", "group", F.col("pivot.first").alias("other"), F.col("pivot.group").alias("other_group"))
-        found = False
-        links = similar_pairs(pairs.distinct(), texts, threshold)
-        if not links.isEmpty():
-            merged = connected_components(links, "group", "other_group")
+        pairs = pairs.select(F.least(own, other).alias("a"), F.greatest(own, other).alias("b"))
+        pairs = pairs.select(F.col("a.first").alias("a"), F.col("b.first").alias("b"), F.col("a.group").alias("group_a"), F.col("b.group").alias("group_b")).distinct()
+        if tested is not None:
+            pairs = pairs.join(tested.select("a", "b"), ["a", "b"], "left_anti")
+        compared = compare_pairs(pairs, texts)
+        tested = compared if tested is None else tested.unionByName(compared)
+        # The margin is for rounding only.
+        links = compared.where(F.col("similarity") >= threshold - 1e-9)
+        found = not links.isEmpty()
+        if found:
+            merged = connected_components(links, "group_a", "group_b")
             named = grouped.join(merged, F.col("group") == F.col("node"), "left")
             grouped = materialize(named.select("bucket", "first", F.coalesce("component", "group").alias("group")), "groups")
-            found = True
         turn += 1
     return grouped.select(F.col("first").alias("a"), F.col("group").alias("b")).distinct()
 
 
-def similar_pairs(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """The pairs of ``first`` and ``other`` whose texts are similar enough."""
-    left = texts.select(F.col("id").alias("first"), F.col("text").alias("left"))
-    right = texts.select(F.col("id").alias("other"), F.col("text").alias("right"))
-    compared = pairs.join(left, "first").join(right, "other").withColumn("similarity", similarity(F.col("left"), F.col("right")))
-    # The margin is for rounding only.
-    return materialize(compared.drop("left", "right").where(F.col("similarity") >= threshold - 1e-9), "links")
+def compare_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``pairs`` of texts ``a`` and ``b`` with their ``similarity``."""
+    left = texts.select(F.col("id").alias("a"), F.col("text").alias("left"))
+    right = texts.select(F.col("id").alias("b"), F.col("text").alias("right"))
+    compared = pairs.join(left, "a").join(right, "b").withColumn("similarity", similarity(F.col("left"), F.col("right")))
+    return materialize(compared.drop("left", "right"), "compared")

@@ -27,7 +27,7 @@ from quantrail.llm.columns import free_name, text_or_empty
 from quantrail.llm.word_hashes import RUN_BASES, hash_words, run_hashes, slices, split_words
 
 #: Bytes of text handled together; it bounds a task's memory.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 400_000
 
 
 def sliding(values: np.ndarray, width: int, lowest: bool) -> np.ndarray:
