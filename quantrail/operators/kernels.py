@@ -193,13 +193,19 @@ def _keys(batch: pa.RecordBatch) -> dict[str, pa.Array]:
 # Kernels (each maps an iterator of joined block batches to result batches)
 
 
+def power(base: float, n: int) -> float:
+    """``base**n``, infinite where a Python float would raise an overflow error."""
+    with np.errstate(over="ignore"):
+        return float(np.float64(base) ** n)
+
+
 def position_summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per block: the affine map ``f_out = f_mul*f_in + f_add`` of the position recurrence."""
     for batch in batches:
         mul, add = [], []
         for _, blk in _blocks(batch):
             f, _ = blk.positions(0.0)
-            mul.append(blk.theta[4] ** len(f))
+            mul.append(power(blk.theta[4], len(f)))
             add.append(float(f[-1]))
         yield pa.RecordBatch.from_pydict({**_keys(batch), "f_mul": pa.array(mul, pa.float64()),
                                           "f_add": pa.array(add, pa.float64())})
@@ -214,7 +220,7 @@ def moment_summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         for i, blk in _blocks(batch):
             f, f_prev = blk.positions(f_in[i])
             a, b = blk.moments(blk.rewards(f, f_prev), 0.0, 0.0)
-            mul.append((1.0 - blk.eta) ** len(f))
+            mul.append(power(1.0 - blk.eta, len(f)))
             a_add.append(float(a[-1]))
             b_add.append(float(b[-1]))
             d_last.append(np.array([blk.c[-1], blk.x1[-1], blk.x2[-1], blk.x3[-1], f_prev[-1]]))

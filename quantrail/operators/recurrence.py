@@ -29,6 +29,11 @@ def _sorted_steps(pos: str, mul: str | None, adds: Sequence[str]) -> Column:
     return F.sort_array(F.collect_list(F.struct(*fields)))
 
 
+def _affine(r: Column, value: Column, j: int) -> Column:
+    """``m*value + x``; a zero stays zero even where ``m`` has grown to infinity."""
+    return F.when(value == 0, r[f"x{j}"]).otherwise(r["m"] * value + r[f"x{j}"])
+
+
 def _emit_entering(steps: Column, starts: Sequence[Column], types: Sequence[str], plain: bool) -> Column:
     """Fold sorted steps from ``starts``; return an array of (p, value entering p)."""
     n = len(types)
@@ -41,7 +46,7 @@ def _emit_entering(steps: Column, starts: Sequence[Column], types: Sequence[str]
         if plain:
             nxt = [(acc[f"y{j}"] + r[f"x{j}"]).cast(types[j]).alias(f"y{j}") for j in range(n)]
         else:
-            nxt = [(r["m"] * acc[f"y{j}"] + r[f"x{j}"]).alias(f"y{j}") for j in range(n)]
+            nxt = [_affine(r, acc[f"y{j}"], j).alias(f"y{j}") for j in range(n)]
         return F.struct(*nxt, F.array_append(acc["out"], entering).alias("out"))
 
     return F.aggregate(steps, init, step)["out"]
@@ -56,7 +61,7 @@ def _compose(steps: Column, types: Sequence[str], plain: bool) -> Column:
         if plain:
             xs = [(acc[f"x{j}"] + r[f"x{j}"]).cast(types[j]).alias(f"x{j}") for j in range(n)]
         else:
-            xs = [(r["m"] * acc[f"x{j}"] + r[f"x{j}"]).alias(f"x{j}") for j in range(n)]
+            xs = [_affine(r, acc[f"x{j}"], j).alias(f"x{j}") for j in range(n)]
         return F.struct((r["m"] * acc["m"]).alias("m"), *xs)
 
     return F.aggregate(steps, init, step)

@@ -20,6 +20,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quantrail.operators import kernels
 from quantrail.operators.recurrence import entering_values
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -81,7 +82,7 @@ def _decay_summary(decay: float):
                 for v in flat[offs[i]:offs[i + 1]].tolist():
                     y = decay * y + v
                 add.append(y)
-                mul.append(decay ** int(offs[i + 1] - offs[i]))
+                mul.append(kernels.power(decay, int(offs[i + 1] - offs[i])))
             yield pa.RecordBatch.from_pydict({
                 "_key": batch.column("_key"), "_blk": batch.column("_blk"),
                 "_mul": pa.array(mul, pa.float64()), "_add": pa.array(add, pa.float64()),

@@ -13,14 +13,16 @@ Two strategies share the same kernels:
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quantrail.functions.clean import all_finite, finite
 from quantrail.operators import kernels
 from quantrail.operators.blocks import BlockedSeries
-from quantrail.session import path_exists, scratch_path
 from quantrail.operators.epoch import RUN_KEYS, STATE_COLUMNS, _joined, epoch_totals, next_state
+from quantrail.session import path_exists, scratch_path
 
 RESULT_COLUMNS = ["run_id", "symbol", "theta", "f", "d", "a", "b", "first_bad_epoch", "max_abs_theta_r"]
 
@@ -43,6 +45,23 @@ def _resume_point(spark: SparkSession, state_dir: str, max_epochs: int) -> int:
     return done
 
 
+def _content_tag(*tables: DataFrame) -> str:
+    """A name for the content of tables, whatever the order of their rows."""
+    sums = [t.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*t.columns).cast("decimal(38,0)"))).first() for t in tables]
+    return hashlib.sha1(repr([tuple(map(str, s)) for s in sums]).encode()).hexdigest()[:12]
+
+
+def _open_attempt(spark: SparkSession, state_dir: str, tag: str) -> tuple[str, str]:
+    """The folder of the first unfinished attempt on the same data and settings,
+    and the marker to write once it is finished."""
+    number = 0
+    while True:
+        attempt = f"{state_dir.rstrip('/')}/{tag}/attempt={number:04d}"
+        if not path_exists(spark, f"{attempt}/finished/_SUCCESS"):
+            return attempt, f"{attempt}/finished"
+        number += 1
+
+
 def train(series: BlockedSeries, state: DataFrame, state_dir: str | None = None) -> DataFrame:
     """Train every (run_id, symbol) of ``state`` for its run's number of epochs.
 
@@ -50,8 +69,12 @@ def train(series: BlockedSeries, state: DataFrame, state_dir: str | None = None)
     ``first_bad_epoch`` (first epoch after which a number was NaN or
     infinite, NULL if none) and ``max_abs_theta_r`` (largest ``|theta[4]|``
     over the finite states reached, the start included).
+
+    With a ``state_dir`` the state is stored after every epoch, and a run that
+    was stopped goes on from there.  Changed series or settings, and runs that
+    were finished, start afresh.
     """
-    if series.max_blocks <= 1:
+    if series.max_blocks <= 1 and state_dir is None:
         return _joined(series, state).mapInArrow(kernels.train_whole_series, kernels.TRAINED_SCHEMA)
     return _train_blocked(series, state, state_dir)
 
@@ -64,8 +87,11 @@ def _train_blocked(series: BlockedSeries, state: DataFrame, state_dir: str | Non
         F.lit(None).cast("int").alias("first_bad_epoch"),
         F.when(state_is_finite(), F.abs(F.col("theta")[4])).alias("max_abs_theta_r"),
     )
+    finished = None
     if state_dir is None:
         state_dir = scratch_path(spark, "train-state")
+    else:
+        state_dir, finished = _open_attempt(spark, state_dir, _content_tag(series.blocks, state))
     start = _resume_point(spark, state_dir, max_epochs)
     if start:
         tracked = spark.read.parquet(_epoch_path(state_dir, start))
@@ -86,6 +112,8 @@ def _train_blocked(series: BlockedSeries, state: DataFrame, state_dir: str | Non
         tracked = stepped.unionByName(tracked.where(F.col("epochs") <= F.lit(e)))
         tracked.write.mode("overwrite").parquet(_epoch_path(state_dir, e + 1))
         tracked = spark.read.parquet(_epoch_path(state_dir, e + 1))
+    if finished:
+        spark.range(1).write.parquet(finished)
     return tracked.select(*RESULT_COLUMNS)
 
 

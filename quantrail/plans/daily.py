@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quantrail.operators import scans
-from quantrail.session import table_path
+from quantrail.session import new_version, root_tag
 from quantrail.sources import daily
 from quantrail.sources.daily import SERIES_COLUMNS
 
@@ -22,11 +22,11 @@ def build_feature_table(spark: SparkSession, root: str) -> DataFrame:
     """Validate, deduplicate and number the daily bars; store the series.
 
     Rejected rows go to the ``daily_quarantine`` table with their reason; the
-    series replaces the ``daily_series`` table, sorted by symbol and idx.
+    series is a new version of the ``daily_series`` table, sorted by symbol and idx.
     """
     raw = daily.read_daily_bars(spark, root)
-    daily.quarantine(raw).write.mode("overwrite").parquet(table_path(spark, "daily_quarantine"))
-    out = table_path(spark, "daily_series")
+    daily.quarantine(raw).write.mode("overwrite").parquet(new_version(spark, "daily_quarantine", root_tag(root)))
+    out = new_version(spark, "daily_series", root_tag(root))
     daily.write_sorted(daily.daily_series(raw), out, ["symbol", "idx"])
     return spark.read.parquet(out).select(*SERIES_COLUMNS)
 

@@ -9,7 +9,7 @@ from quantrail.functions.clean import clean_symbol, seconds_between, symbol_ok,
 from quantrail.operators import epoch, scans
 from quantrail.operators.blocks import blocked
 from quantrail.plans.training import RECOMMEND_OUT, recommend, train_series
-from quantrail.session import root_tag, table_path
+from quantrail.session import new_version, root_tag, table_path
 from quantrail.sources import intraday, params
 
 
@@ -54,7 +54,7 @@ def recommend_intraday(spark: SparkSession, root: str, run_id: int = 2) -> DataF
     runs = params.load_runs(spark, root, [run_id])
     state_dir = table_path(spark, "intraday_train_state", root_tag(root), f"run={run_id}")
     rec = recommend(train_series(features, runs, state_dir), features).select(*RECOMMEND_OUT)
-    out = table_path(spark, "intraday_recommendations", root_tag(root), f"run={run_id}")
+    out = new_version(spark, "intraday_recommendations", root_tag(root), f"run={run_id}")
     rec.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 

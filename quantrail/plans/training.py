@@ -12,7 +12,7 @@ from quantrail.functions.clean import clean_symbol
 from quantrail.operators import epoch, training
 from quantrail.operators.blocks import blocked
 from quantrail.plans.daily import build_feature_table, daily_series
-from quantrail.session import path_exists, root_tag, table_path
+from quantrail.session import new_version, path_exists, root_tag, table_path
 from quantrail.sources import daily, params
 from quantrail.sources.params import POLICY_COLUMNS
 
@@ -44,8 +44,8 @@ def recommend(trained: DataFrame, series: DataFrame) -> DataFrame:
 def train_policy(spark: SparkSession, root: str, run_id: int = 2) -> DataFrame:
     """Train every symbol's policy over its whole daily series; store the final state."""
     runs = params.load_runs(spark, root, [run_id])
-    trained = train_series(daily_series(spark, root), runs, table_path(spark, "train_state", f"run={run_id}"))
-    out = table_path(spark, "policy_state", f"run={run_id}")
+    trained = train_series(daily_series(spark, root), runs, table_path(spark, "train_state", root_tag(root), f"run={run_id}"))
+    out = new_version(spark, "policy_state", root_tag(root), f"run={run_id}")
     trained.select(*STATE_OUT).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
@@ -55,7 +55,7 @@ def recommend_daily(spark: SparkSession, root: str, run_id: int = 2) -> DataFram
     runs = params.load_runs(spark, root, [run_id])
     series = build_feature_table(spark, root)
     rec = recommend(train_series(series, runs), series).select(*RECOMMEND_OUT)
-    out = table_path(spark, "recommendations", f"run={run_id}")
+    out = new_version(spark, "recommendations", root_tag(root), f"run={run_id}")
     rec.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
@@ -65,7 +65,7 @@ def param_grid_train(spark: SparkSession, root: str) -> DataFrame:
     runs = params.load_runs(spark, root)
     series = daily_series(spark, root)
     rec = recommend(train_series(series, runs), series).drop("n_bars")
-    out = table_path(spark, "param_grid")
+    out = new_version(spark, "param_grid", root_tag(root))
     rec.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 

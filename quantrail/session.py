@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,6 +84,14 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def new_version(spark: SparkSession, *parts: str) -> str:
+    """A fresh path for the next version of a named output table.
+
+    Earlier versions stay readable while and after this one is written.
+    """
+    return table_path(spark, *parts, f"version-{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}")
+
+
 def root_tag(root: str) -> str:
     """A short stable name for an input folder, to keep its outputs apart."""
     return "src-" + hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:10]

@@ -74,3 +74,15 @@ def test_dense_index_matches_row_number(spark):
     want = df.withColumn("rn", F.row_number().over(Window.partitionBy("k").orderBy("t"))).collect()
     assert len(got) == len(want)
     assert all(got[(r["k"], r["t"])] == r["rn"] for r in want)
+
+
+def test_growing_sum_over_several_blocks_equals_the_plain_loop(spark):
+    df = spark.range(1, 5001).select(
+        F.lit("S").alias("symbol"), F.col("id").alias("idx"), F.when(F.col("id") > 4900, 1.0).otherwise(0.0).alias("v")
+    )
+    got = [r["y"] for r in scans.decayed_sum(df, "symbol", "idx", "v", 1.5, 0.0).orderBy("idx").collect()]
+    y, want = 0.0, []
+    for i in range(1, 5001):
+        y = 1.5 * y + (i > 4900)
+        want.append(y)
+    assert np.allclose(got, want, rtol=1e-9)

@@ -151,3 +151,21 @@ def test_bars_for_symbols_filters_in_the_scan(spark, sf001):
     assert "PushedFilters: [IsNotNull(symbol)]" in plan
     assert df.count() == daily.read_daily_bars(spark, sf001).where(F.upper(F.trim("symbol")) == "QVXT").count()
     assert daily.read_bars_for_symbols(spark, sf001, []).count() == 0
+
+
+def test_quote_lines_must_be_one_strict_object(spark):
+    # Lines made up for the test.
+    good = '{"symbol": "abcd", "date": "2025-10-01", "open": 1, "high": "2.5", "low": 1, "close": 2, "volume": 7, "scraped_at": "2025-10-01T00:00:00Z"}'
+    lines = [
+        good,
+        good + good,
+        good + ", " + good,
+        good + " tail",
+        good.replace('"', "'"),
+        good.replace('"volume": 7', '"volume": "7"'),
+        good.replace('"abcd"', '{"x": 1}'),
+        "",
+    ]
+    df = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string").withColumn("file_name", F.lit("f"))
+    got = {r["line_id"]: r["reason"] for r in quotes.parse_lines(df).collect()}
+    assert got == {0: None, 1: "malformed", 2: "malformed", 3: "malformed", 4: "malformed", 5: "type", 6: "type", 7: "blank"}
