@@ -31,7 +31,7 @@ SPLIT_PATTERN = (
 )
 
 #: Bytes of distinct words replayed together; it bounds a task's memory.
-REPLAY_BYTES = 4_000_000
+REPLAY_BYTES = 2_000_000
 
 NONE = np.iinfo(np.int32).max
 
@@ -98,12 +98,16 @@ def replay(merges: Merges, data: np.ndarray, lengths: np.ndarray) -> tuple[np.nd
     live = np.flatnonzero(rank != NONE)
     live = live[np.argsort(rank[live], kind="stable")]
     starts = np.flatnonzero(np.diff(rank[live], prepend=-1))
-    index = {int(rank[p[0]]): p.tolist() for p in np.split(live, starts[1:])} if len(live) else {}
+    # The positions at the start stay packed; those of later pairs are few.
+    packed = {int(rank[p[0]]): p for p in np.split(live, starts[1:])} if len(live) else {}
+    index: dict[int, list[int]] = {merged: [] for merged in packed}
     queue = sorted(index)
     while queue:
         merged = heapq.heappop(queue)
-        at = np.unique(np.array(index.pop(merged), np.int32))
-        at = at[rank[at] == merged]
+        at = np.array(index.pop(merged), np.int32)
+        if merged in packed:
+            at = np.concatenate([packed.pop(merged).astype(np.int32), at])
+        at = np.unique(at[rank[at] == merged])
         if not len(at):
             continue
         if len(at) > 1:
