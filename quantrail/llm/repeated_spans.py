@@ -127,8 +127,9 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
     column of that name is replaced.
     """
     # Rows that share a key may differ in text; the tag keeps their places apart.
+    # It travels with every window, so it is a short hash.
     tag = free_name(docs, "_tag")
-    tagged = docs.withColumn(tag, F.xxhash64(text_or_empty(text)))
+    tagged = docs.withColumn(tag, F.hash(text_or_empty(text)))
     rows = tagged.where(F.col(key).isNotNull())
     own = rows.select(F.col(key).alias("_key"), F.col(tag).alias("_own"), F.explode(anchors_of(text_or_empty(text), window, run)).alias("_edge"))
     in_several = (
