@@ -5,14 +5,17 @@ all runs would take many times the room of the texts, so each window of 50 words
 stands on its anchor: the shorter run in it with the lowest hash.  Equal windows
 have equal anchors, and neighbouring windows mostly share one.
 
-1. Anchors are counted; those in several documents are the repeated edges.
-2. A join brings the repeated edges back to the documents.  Windows that stand
-   on them, in unbroken paths, are the only ones that can repeat.
-3. These windows are verified with their coordinates: the full 50 words of each
-   are hashed with 96 bits, and the earliest document of each hash is found.
-4. Words covered by a window that also starts in an earlier document go.
-
-Nothing is gathered per window or anchor but a minimum and a maximum, so a
+1. Neighbouring windows with one anchor are compacted into a path, which keeps its
+   anchor, a 96-bit hash of all its words and its place in the text.
+2. A join leaves the paths whose anchor occurs in several documents; no other
+   window can repeat.
+3. Equal paths hold equal windows, so in all documents but the first of a path
+   every window of it repeats.
+4. An anchor with different paths is a branch.  There the first document of each
+   path has its single windows hashed, to find those that another path had earlier.
+5. Words covered by a window that also starts in an earlier document go.
+
+Nothing is gathered per path, window or anchor but a minimum and a maximum, so a
 passage in a third of all documents is no burden to a single task.
 """
 
@@ -25,6 +28,7 @@ from pyspark.sql import functions as F
 
 from quantrail.llm.columns import free_name, text_or_empty
 from quantrail.llm.word_hashes import RUN_BASES, hash_words, run_hashes, slices, split_words
+from quantrail.session import materialize
 
 #: Bytes of text handled together; it bounds a task's memory.
 SLICE_BYTES = 400_000
@@ -40,72 +44,90 @@ def sliding(values: np.ndarray, width: int, lowest: bool) -> np.ndarray:
     return best
 
 
-def anchors(hashes: np.ndarray, window: int, run: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each run's hash, and the lowest one in each window of a text."""
+def anchors(hashes: np.ndarray, window: int, run: int) -> np.ndarray:
+    """The lowest hash of a run in each window of a text."""
     places = np.arange(len(hashes) - run + 1)
-    runs = run_hashes(hashes, places, places + run, RUN_BASES[0])
-    return runs, sliding(runs, window - run + 1, True)
+    return sliding(run_hashes(hashes, places, places + run, RUN_BASES[0]), window - run + 1, True)
 
 
-def anchors_of(text: Column, window: int, run: int) -> Column:
-    """The distinct anchors of a text's windows."""
+def long_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each run of words in 96 bits, as a long and an int."""
+    first, second = (run_hashes(hashes, starts, ends, base) for base in RUN_BASES)
+    return first.view(np.int64), (second >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
-    @F.arrow_udf("array<bigint>")
+
+def as_lists(counts: list[int], columns: list[tuple[np.ndarray, ...]], kind: pa.StructType) -> pa.Array:
+    """An array of structs per text, from the columns of those that have any."""
+    values = [np.concatenate(c) for c in zip(*columns)] or [[]] * kind.num_fields
+    flat = pa.StructArray.from_arrays([pa.array(v, f.type) for v, f in zip(values, kind)], fields=list(kind))
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), flat)
+
+
+def paths_of(text: Column, window: int, run: int) -> Column:
+    """The paths of a text: anchor, hash, place of the first window and length."""
+    kind = pa.struct({"anchor": pa.int64(), "hash": pa.int64(), "check": pa.int32(), "place": pa.int32(), "length": pa.int32()})
+
+    @F.arrow_udf("array<struct<anchor:bigint,hash:bigint,check:int,place:int,length:int>>")
     def find(texts: pa.Array) -> pa.Array:
-        found = []
+        counts, columns = [], []
         for part in slices(texts, SLICE_BYTES):
             words, offsets = split_words(part)
             hashes = hash_words(words)
             for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
-                found.append(np.unique(anchors(hashes[a:b], window, run)[1]).view(np.int64) if b - a >= window else [])
-        return pa.array(found, pa.list_(pa.int64()))
+                if b - a < window:
+                    counts.append(0)
+                    continue
+                lowest = anchors(hashes[a:b], window, run)
+                places = np.append(0, np.flatnonzero(lowest[1:] != lowest[:-1]) + 1)
+                ends = np.append(places[1:], len(lowest))
+                counts.append(len(places))
+                whole = long_hashes(hashes[a:b], places, ends + window - 1)
+                columns.append((lowest[places].view(np.int64), *whole, places.astype(np.int32), (ends - places).astype(np.int32)))
+        return as_lists(counts, columns, kind)
 
     return find(text)
 
 
-def windows_on(text: Column, repeated: Column, window: int, run: int) -> Column:
-    """The windows of a text that stand on repeated anchors: hash and place."""
+def windows_in(text: Column, paths: Column, window: int) -> Column:
+    """The single windows of some paths of a text: hash and place."""
+    kind = pa.struct({"hash": pa.int64(), "check": pa.int32(), "place": pa.int32()})
 
     @F.arrow_udf("array<struct<hash:bigint,check:int,place:int>>")
-    def find(texts: pa.Array, edges: pa.Array) -> pa.Array:
+    def find(texts: pa.Array, spans: pa.Array) -> pa.Array:
         counts, columns, row = [], [], 0
         for part in slices(texts, SLICE_BYTES):
             words, offsets = split_words(part)
             hashes = hash_words(words)
             for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
-                known = edges[row].values
+                places = np.flatnonzero(covered(spans[row].values, b - a, 0))
                 row += 1
-                if known is None or b - a < window:
-                    counts.append(0)
-                    continue
-                lowest = anchors(hashes[a:b], window, run)[1]
-                places = np.flatnonzero(np.isin(lowest, known.to_numpy().view(np.uint64)))
-                first, second = (run_hashes(hashes[a:b], places, places + window, base) for base in RUN_BASES)
                 counts.append(len(places))
-                columns.append((first.view(np.int64), (second >> np.uint64(32)).astype(np.uint32).view(np.int32), places.astype(np.int32)))
-        values = [np.concatenate(c) for c in zip(*columns)] or [np.zeros(0, np.int64), *[np.zeros(0, np.int32)] * 2]
-        flat = pa.StructArray.from_arrays([pa.array(v) for v in values], names=["hash", "check", "place"])
-        return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), flat)
+                columns.append((*long_hashes(hashes[a:b], places, places + window), places.astype(np.int32)))
+        return as_lists(counts, columns, kind)
 
-    return find(text, repeated)
+    return find(text, paths)
 
 
-def without_windows(text: Column, places: Column, window: int) -> Column:
+def covered(spans: pa.StructArray, n: int, more: int) -> np.ndarray:
+    """Which of ``n`` places lie in a span, each made longer by ``more``."""
+    places, lengths = (np.asarray(spans.field(k), np.int64) for k in ("place", "length"))
+    edges = np.bincount(places, minlength=n + 1) - np.bincount(places + lengths + more, minlength=n + 1)
+    return np.cumsum(edges)[:n] > 0
+
+
+def without_windows(text: Column, spans: Column, window: int) -> Column:
     """A struct of a text's word count, removed words, and the words kept."""
 
     @F.arrow_udf("struct<n_words:bigint,n_removed:bigint,kept:string>")
-    def cut(texts: pa.Array, starts: pa.Array) -> pa.Array:
+    def cut(texts: pa.Array, repeated: pa.Array) -> pa.Array:
         rows, row = [], 0
         for part in slices(texts, SLICE_BYTES):
             words, offsets = split_words(part)
             for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
-                removed, mine = starts[row].values, words.slice(a, b - a)
+                removed, mine = repeated[row].values, words.slice(a, b - a)
                 row += 1
                 if removed is not None and len(removed):
-                    edges, at = np.zeros(b - a + 1, np.int32), np.unique(removed.to_numpy())
-                    edges[at] += 1
-                    edges[at + window] -= 1
-                    mine = mine.filter(pa.array(np.cumsum(edges)[:-1] == 0))
+                    mine = mine.filter(pa.array(~covered(removed, b - a, window - 1)))
                 rows.append((b - a, b - a - len(mine), " ".join(mine.to_pylist())))
         n_words, n_removed, kept = zip(*rows) if rows else ((), (), ())
         return pa.StructArray.from_arrays(
@@ -113,7 +135,7 @@ def without_windows(text: Column, places: Column, window: int) -> Column:
             names=["n_words", "n_removed", "kept"],
         )
 
-    return cut(text, places)
+    return cut(text, spans)
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", window: int = 50, run: int = 20) -> DataFrame:
@@ -131,25 +153,28 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
     tag = free_name(docs, "_tag")
     tagged = docs.withColumn(tag, F.hash(text_or_empty(text)))
     rows = tagged.where(F.col(key).isNotNull())
-    own = rows.select(F.col(key).alias("_key"), F.col(tag).alias("_own"), F.explode(anchors_of(text_or_empty(text), window, run)).alias("_edge"))
-    in_several = (
-        own.groupBy("_edge").agg(F.min("_key").alias("_first"), F.max("_key").alias("_last")).where("_first < _last").select("_edge")
-    )
-    paths = own.join(in_several, "_edge").groupBy("_key", "_own").agg(F.collect_set("_edge").alias("_edges"))
-    on_paths = rows.join(paths, (F.col(key) == F.col("_key")) & (F.col(tag) == F.col("_own")))
-    windows = on_paths.select(
-        "_key", "_own", F.inline(windows_on(text_or_empty(text), F.col("_edges"), window, run))
-    )
+    every = rows.select(F.col(key).alias("_key"), F.col(tag).alias("_own"), F.inline(paths_of(text_or_empty(text), window, run)))
+    in_several = every.groupBy("anchor").agg(F.min("_key").alias("_first"), F.max("_key").alias("_last")).where("_first < _last")
+    paths = materialize(every.join(in_several.select("anchor"), "anchor"), "paths")
+    firsts = paths.groupBy("hash", "check").agg(F.min("_key").alias("_first"), F.first("anchor").alias("anchor"))
+    branches = firsts.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor", F.lit(True).alias("_branch"))
+    marked = firsts.join(branches, "anchor", "left").drop("anchor")
+    judged = paths.drop("anchor").join(marked, ["hash", "check"]).where("_first < _key OR _branch")
+    judged = materialize(judged.select("_key", "_own", "place", "length", (F.col("_first") < F.col("_key")).alias("_again")), "judged")
+
+    span = F.struct("place", "length")
+    open_paths = judged.where("NOT _again").groupBy("_key", "_own").agg(F.collect_list(span).alias("_spans"))
+    same_row = (F.col(key) == F.col("_key")) & (F.col(tag) == F.col("_own"))
+    on_branches = rows.join(open_paths, same_row)
+    windows = on_branches.select("_key", "_own", F.inline(windows_in(text_or_empty(text), F.col("_spans"), window)))
     earliest = windows.groupBy("hash", "check").agg(F.min("_key").alias("_first"), F.max("_key").alias("_last")).where("_first < _last")
-    repeated = (
-        windows.join(earliest.drop("_last"), ["hash", "check"])
-        .where("_first < _key")
-        .groupBy("_key", "_own")
-        .agg(F.collect_set("place").alias("_places"))
-    )
+    single = windows.join(earliest.drop("_last"), ["hash", "check"]).where("_first < _key")
+    repeated = judged.where("_again").drop("_again").unionByName(single.select("_key", "_own", "place", F.lit(1).alias("length")))
+    repeated = repeated.groupBy("_key", "_own").agg(F.collect_set(span).alias("_spans"))
+
     # The rows are shuffled by the same key as above, so Spark moves the texts once.
-    placed = rows.join(repeated, (F.col(key) == F.col("_key")) & (F.col(tag) == F.col("_own")), "left")
-    alone = tagged.where(F.col(key).isNull()).withColumn("_places", F.lit(None).cast("array<int>"))
+    placed = rows.join(repeated, same_row, "left")
+    alone = tagged.where(F.col(key).isNull()).withColumn("_spans", F.lit(None).cast(repeated.schema["_spans"].dataType))
     columns = [c for c in docs.columns if c.lower() != "deduplicated"]
-    both = placed.select(*tagged.columns, "_places").unionByName(alone)
-    return both.select(*columns, without_windows(text_or_empty(text), F.coalesce("_places", F.array().cast("array<int>")), window).alias("deduplicated"))
+    both = placed.select(*tagged.columns, "_spans").unionByName(alone)
+    return both.select(*columns, without_windows(text_or_empty(text), F.col("_spans"), window).alias("deduplicated"))
