@@ -11,7 +11,9 @@ one text from the start.  In each bucket all texts are compared with one pivot,
 on the texts themselves, and links become groups through connected components.
 Buckets that still hold several groups go on with other pivots, one chosen at
 random in each bucket, until a whole turn links nothing more.  A bucket of many
-copies thus costs a few comparisons per text instead of all pairs.
+copies thus costs a few comparisons per text instead of all pairs.  The bands are
+handled in portions: a later one only looks at buckets that hold several of the
+groups found so far, which spares large groups most of their bands.
 """
 
 from __future__ import annotations
@@ -32,6 +34,9 @@ SHINGLE = 5
 #: probability 0.9998, those of similarity 0.4 with probability 0.11.
 BANDS, ROWS = 28, 6
 
+#: Bands handled together.
+PORTION = 14
+
 #: Bytes of text handled together; it bounds a task's memory.
 SLICE_BYTES = 400_000
 
@@ -133,22 +138,30 @@ def group_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", t
     texts = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("id"), text_or_empty(text).alias("text"))
     sketches = materialize(texts.select("id", F.md5(F.col("text").cast("binary")).alias("copy"), bands_of(F.col("text")).alias("bands")), "sketches")
     filled = sketches.where(F.size("bands") > 0)
-    firsts = filled.groupBy("copy").agg(F.min("id").alias("first"), F.first("bands").alias("bands"))
-    members = firsts.select("first", F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
-    buckets = materialize(members.join(shared, "bucket").distinct(), "buckets")
-    distinct_texts = texts.join(buckets.select(F.col("first").alias("id")).distinct(), "id", "left_semi")
+    firsts = materialize(filled.groupBy("copy").agg(F.min("id").alias("first"), F.first("bands").alias("bands")), "firsts")
+    named, tested = firsts.select("first", "bands", F.col("first").alias("group")), None
+    for start in range(1, BANDS + 1, PORTION):
+        members = named.select("first", "group", F.explode(F.slice("bands", start, PORTION)).alias("bucket"))
+        mixed = members.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+        buckets = materialize(members.join(mixed.select("bucket"), "bucket"), "buckets")
+        compared_texts = texts.join(buckets.select(F.col("first").alias("id")).distinct(), "id", "left_semi")
+        merged, tested = merged_groups(buckets, materialize(compared_texts, "texts"), threshold, tested)
+        named = named.join(merged, "group", "left").select("first", "bands", F.coalesce("merged", "group").alias("group"))
+    links = named.where("first != group").select(F.col("first").alias("a"), F.col("group").alias("b"))
     copies = filled.join(firsts.select("copy", "first"), "copy").where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b"))
-    links = linked(buckets, materialize(distinct_texts, "texts"), threshold)
     groups = connected_components(links.unionByName(copies), "a", "b")
     every = sketches.select("id").distinct().join(groups, F.col("id") == F.col("node"), "left")
     return every.groupBy(F.col("id").alias(key)).agg(F.min(F.coalesce("component", "id")).alias("group"))
 
 
-def linked(buckets: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """``a, b``: each text of ``buckets`` and the first one of its group."""
-    grouped = buckets.withColumn("group", F.col("first"))
-    turn, found, tested = 0, True, None
+def merged_groups(buckets: DataFrame, texts: DataFrame, threshold: float, tested: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """``group, merged``: each group that became part of another, and all pairs tested.
+
+    ``buckets`` holds ``bucket, first, group``; pairs in ``tested`` are not compared
+    again.
+    """
+    grouped = buckets.withColumn("before", F.col("group"))
+    turn, found = 0, True
     while found:
         # One order of pivots for all buckets first, which links most copies to
         # the same text; then another pivot in every bucket.
@@ -172,9 +185,9 @@ def linked(buckets: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
         if found:
             merged = connected_components(links, "group_a", "group_b")
             named = grouped.join(merged, F.col("group") == F.col("node"), "left")
-            grouped = materialize(named.select("bucket", "first", F.coalesce("component", "group").alias("group")), "groups")
+            grouped = materialize(named.select("bucket", "first", "before", F.coalesce("component", "group").alias("group")), "groups")
         turn += 1
-    return grouped.select(F.col("first").alias("a"), F.col("group").alias("b")).distinct()
+    return grouped.where("before != group").select(F.col("before").alias("group"), F.col("group").alias("merged")).distinct(), tested
 
 
 def compare_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
