@@ -7,20 +7,23 @@ probability Jaccard similarity of two texts.  A shingle stops as soon as it is
 later than every slot's first point, so most shingles are looked at once.
 
 Texts whose signatures agree in a whole band share a bucket.  Exact copies are
-one text from the start.  In each bucket all texts are compared with one pivot,
-on the texts themselves, and links become groups through connected components.
-Buckets that still hold several groups go on with other pivots, one chosen at
-random in each bucket, until a whole turn links nothing more.  A bucket of many
-copies thus costs a few comparisons per text instead of all pairs.  The bands are
-handled in portions: a later one only looks at buckets that hold several of the
-groups found so far, which spares large groups most of their bands.
+one text from the start.  Each text is first compared, on the texts themselves,
+with the pivot that meets most other texts in buckets: among copies edited apart
+from one original that is the original, which all of them resemble.  Links become
+groups through connected components.  Buckets that still hold several groups go on
+with other pivots while each turn halves the pairs left between groups; then all
+pairs left are compared, so every pair of a bucket is linked or known not
+to matter.  A bucket of many copies thus costs a few comparisons per text instead
+of all pairs.  The bands are handled in portions: a later one only looks at
+buckets that hold several of the groups found so far, which spares large groups
+most of their bands.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quantrail.llm.columns import text_or_empty
@@ -37,6 +40,9 @@ BANDS, ROWS = 28, 6
 #: Bands handled together.
 PORTION = 14
 
+#: Texts of a bucket dealt to one task when all pairs left are formed.
+CELL = 500
+
 #: Bytes of text handled together; it bounds a task's memory.
 SLICE_BYTES = 400_000
 
@@ -142,8 +148,9 @@ def group_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", t
     named, tested = firsts.select("first", "bands", F.col("first").alias("group")), None
     for start in range(1, BANDS + 1, PORTION):
         members = named.select("first", "group", F.explode(F.slice("bands", start, PORTION)).alias("bucket"))
-        mixed = members.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-        buckets = materialize(members.join(mixed.select("bucket"), "bucket"), "buckets")
+        mixed = members.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count(F.lit(1)).alias("size")).where("low < high")
+        met = F.sum("size").over(Window.partitionBy("first"))
+        buckets = materialize(members.join(mixed.select("bucket", "size"), "bucket").select("bucket", "first", "group", met.alias("met")), "buckets")
         compared_texts = texts.join(buckets.select(F.col("first").alias("id")).distinct(), "id", "left_semi")
         merged, tested = merged_groups(buckets, materialize(compared_texts, "texts"), threshold, tested)
         named = named.join(merged, "group", "left").select("first", "bands", F.coalesce("merged", "group").alias("group"))
@@ -157,39 +164,78 @@ def group_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", t
 def merged_groups(buckets: DataFrame, texts: DataFrame, threshold: float, tested: DataFrame | None) -> tuple[DataFrame, DataFrame]:
     """``group, merged``: each group that became part of another, and all pairs tested.
 
-    ``buckets`` holds ``bucket, first, group``; pairs in ``tested`` are not compared
-    again.
+    ``buckets`` holds ``bucket, first, group, met``, the last being how many texts
+    ``first`` meets in its buckets; pairs in ``tested`` are not compared again.
     """
-    grouped = buckets.withColumn("before", F.col("group"))
-    turn, found = 0, True
-    while found:
-        # One order of pivots for all buckets first, which links most copies to
-        # the same text; then another pivot in every bucket.
-        order = F.xxhash64("first") if turn == 0 else F.xxhash64("first", "bucket", F.lit(turn))
-        mixed = (
-            grouped.groupBy("bucket")
-            .agg(F.min("group").alias("low"), F.max("group").alias("high"), F.min_by(F.struct("first", "group"), order).alias("pivot"))
-            .where("low < high")
-        )
-        own, other = F.struct("first", "group"), F.col("pivot")
-        pairs = grouped.join(mixed, "bucket").where("group != pivot.group")
-        pairs = pairs.select(F.least(own, other).alias("a"), F.greatest(own, other).alias("b"))
-        pairs = pairs.select(F.col("a.first").alias("a"), F.col("b.first").alias("b"), F.col("a.group").alias("group_a"), F.col("b.group").alias("group_b")).distinct()
+    grouped, size = buckets.withColumn("before", F.col("group")), buckets.count()
+    turn, before = 0, float("inf")
+    while left := pairs_left(grouped):
+        # Pivots pay as long as a turn spares half of the comparisons left.
+        last = left <= size or left > before / 2
+        before = left
+        pairs = all_pairs(grouped) if last else pivot_pairs(grouped, turn)
         if tested is not None:
             pairs = pairs.join(tested.select("a", "b"), ["a", "b"], "left_anti")
         compared = compare_pairs(pairs, texts)
         tested = compared if tested is None else tested.unionByName(compared)
         # The margin is for rounding only.
         links = compared.where(F.col("similarity") >= threshold - 1e-9)
-        found = not links.isEmpty()
-        if found:
+        if not links.isEmpty():
             merged = connected_components(links, "group_a", "group_b")
             named = grouped.join(merged, F.col("group") == F.col("node"), "left")
-            grouped = materialize(named.select("bucket", "first", "before", F.coalesce("component", "group").alias("group")), "groups")
+            grouped = materialize(named.select("bucket", "first", "before", "met", F.coalesce("component", "group").alias("group")), "groups")
+        if last:
+            break
         turn += 1
     return grouped.where("before != group").select(F.col("before").alias("group"), F.col("group").alias("merged")).distinct(), tested
 
 
+def pairs_left(grouped: DataFrame) -> int:
+    """How many pairs of texts share a bucket but no group, counted per bucket."""
+    sizes = grouped.groupBy("bucket", "group").agg(F.count(F.lit(1)).cast("double").alias("n"))
+    pairs = sizes.groupBy("bucket").agg(((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs"))
+    return int(pairs.agg(F.sum("pairs")).first()[0] or 0)
+
+
+def pivot_pairs(grouped: DataFrame, turn: int) -> DataFrame:
+    """Pairs of a text and a pivot of its buckets that are in different groups.
+
+    In turn 0 each text has one pivot, the one that meets most texts; later it has
+    one per bucket, chosen at random.
+    """
+    order = F.struct(-F.col("met"), F.xxhash64("first")) if turn == 0 else F.struct(F.xxhash64("first", "bucket", F.lit(turn)))
+    own = F.struct("first", "group")
+    pivots = (
+        grouped.groupBy("bucket")
+        .agg(F.min("group").alias("low"), F.max("group").alias("high"), F.min_by(own, order).alias("pivot"), F.min(order).alias("order"))
+        .where("low < high")
+    )
+    pairs = grouped.join(pivots.drop("low", "high"), "bucket").where("group != pivot.group").select(own.alias("own"), "pivot", "order")
+    if turn == 0:
+        pairs = pairs.groupBy("own").agg(F.min_by("pivot", "order").alias("pivot"))
+    return ordered_pairs(pairs, "own", "pivot")
+
+
+def all_pairs(grouped: DataFrame) -> DataFrame:
+    """All pairs of texts that share a bucket but no group.
+
+    The texts outside a bucket's largest group meet all its texts, which are dealt
+    to several tasks if they are many.
+    """
+    sizes = grouped.groupBy("bucket", "group").agg(F.count(F.lit(1)).alias("n"))
+    mixed = sizes.groupBy("bucket").agg(F.max_by("group", "n").alias("largest"), F.ceil(F.sum("n") / CELL).alias("cells"), F.count(F.lit(1)).alias("groups"))
+    members = grouped.join(mixed.where("groups > 1"), "bucket").withColumn("own", F.struct("first", "group"))
+    every = members.select("bucket", F.pmod(F.xxhash64("first"), F.col("cells")).alias("cell"), F.col("own").alias("other"))
+    outside = members.where("group != largest").select("bucket", F.explode(F.sequence(F.lit(0).cast("long"), F.col("cells") - 1)).alias("cell"), "own")
+    return ordered_pairs(outside.join(every, ["bucket", "cell"]).where("own.group != other.group"), "own", "other")
+
+
+def ordered_pairs(pairs: DataFrame, one: str, other: str) -> DataFrame:
+    """Distinct ``a, b, group_a, group_b`` of pairs of ``first, group``, the smaller text first."""
+    both = pairs.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))
+    return both.select(F.col("a.first").alias("a"), F.col("b.first").alias("b"), F.col("a.group").alias("group_a"), F.col("b.group").alias("group_b")).distinct()
+
+
 def compare_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """``pairs`` of texts ``a`` and ``b`` with their ``similarity``."""
     left = texts.select(F.col("id").alias("a"), F.col("text").alias("left"))

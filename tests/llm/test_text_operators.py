@@ -178,6 +178,20 @@ def test_near_duplicates(spark):
     assert near_duplicates.group_duplicates(docs.limit(0)).count() == 0
 
 
+def test_copies_edited_apart_from_one_original_are_one_group(spark):
+    rng = random.Random(14)
+    original = [f"w{rng.randrange(10**6)}" for _ in range(400)]
+    rows = [(1000, " ".join(original))]
+    for i in range(1000):
+        words = list(original)
+        # Six edits leave a copy 0.86 similar to the original, but 0.75 to other copies.
+        for at in rng.sample(range(5, 395), 6):
+            words[at] = f"x{rng.randrange(10**6)}"
+        rows.append((i, " ".join(words)))
+    groups = near_duplicates.group_duplicates(texts(spark, rows))
+    assert groups.where("group = 0").count() == 1001
+
+
 def test_benchmark_items_in_documents(spark):
     rng = random.Random(5)
     items = [(i, prose(rng, 20 + 30 * (i % 5))) for i in range(40)] + [(77, None), (78, "")]
