@@ -2,8 +2,8 @@
 
 A page is cut into lines, one per block element, and its markup is dropped.
 Lines in menus, forms, adverts and the like have no length, nor have lines
-outside a marked-up article where a page has one, or lines made of links.  The
-lengths are summed over sliding windows of lines.  The sum surges where the
+outside a marked-up article where a page has one, or lines made of links where it
+has none.  The lengths are summed over sliding windows of lines.  The sum surges where the
 article begins and dives to zero where it ends; the text between such points is
 the main text.  An article interrupted by longer boilerplate has several.
 """
@@ -31,6 +31,9 @@ MARKUP = re.compile(
     re.S,
 )
 NAMING = re.compile(r"""\b(class|id|role|style|hidden|aria-hidden)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
+#: Attributes that make an anchor a link; quoted values are passed over whole.
+HREF = re.compile(r"""(?:[^"']|"[^"]*"|'[^']*')*?(?<=[\s"'/])href\s*=""", re.I)
+ANCHOR = re.compile(r"<(/?)a(?=[\s/>])", re.I)
 
 #: Elements whose content is not text, or is never part of an article.
 NO_TEXT = {"script", "style", "noscript", "template", "iframe", "title", "textarea", "svg", "math", "object", "canvas", "audio", "video"}
@@ -84,16 +87,20 @@ def lines_of(page: str) -> tuple[list[tuple[str, int]], bool]:
     parts: list[str] = []
     #: Open elements: name, whether inside boilerplate, inside an article.
     opened: list[tuple[str, bool, bool]] = [("", False, False)]
-    linked = links = 0
+    linked = 0
+    #: Whether inside a link, and whether that link is closed anywhere.
+    in_link = closed = False
     any_article = False
 
     def end_line() -> None:
-        nonlocal linked
+        nonlocal linked, in_link
         text = " ".join("".join(parts).split())
         _, skipped, article = opened[-1]
-        lines.append((text, 0 if skipped or 2 * linked > len(text) else len(text), article))
+        lines.append((text, 0 if skipped or not article and 2 * linked > len(text) else len(text), article))
         parts.clear()
         linked = 0
+        # A link that is never closed ends with its line.
+        in_link = in_link and closed
 
     def add(text: str) -> None:
         nonlocal linked
@@ -101,7 +108,7 @@ def lines_of(page: str) -> tuple[list[tuple[str, int]], bool]:
             return
         text = html.unescape(text)
         parts.append(text)
-        if links:
+        if in_link:
             linked += len(text.strip())
 
     at = 0
@@ -117,7 +124,7 @@ def lines_of(page: str) -> tuple[list[tuple[str, int]], bool]:
             parts.append(" ")
         if m["close"]:
             if name == "a":
-                links = 0
+                in_link = False
             for i in range(len(opened) - 1, 0, -1):
                 if opened[i][0] == name:
                     del opened[i:]
@@ -131,7 +138,8 @@ def lines_of(page: str) -> tuple[list[tuple[str, int]], bool]:
         if name in VOID:
             continue
         if name == "a":
-            links = 1
+            in_link = HREF.match(m["attributes"]) is not None
+            closed = in_link and (end := ANCHOR.search(page, at)) is not None and end[1] == "/"
         if name in UNCLOSED and opened[-1][0] == name or name in BLOCKS and opened[-1][0] == "p":
             opened.pop()
         _, skipped, article = opened[-1]

@@ -1,6 +1,7 @@
 """The text operators against brute force, on small made-up texts."""
 
 import base64
+import html
 import os
 import random
 import re
@@ -78,6 +79,10 @@ def test_main_text_of_pages(spark):
         (f"<body><div class='top menu'>Menu</div><div>{story}</div><div class=ad>Buy</div><div>More.</div><div id=comments><p>Me too</p></div>",
          "This is a long enough sentence for the body of an article, with & and <b>.\nMore."),
         ("<article><p>Cut off in a ta<p cla", "Cut off in a ta"),
+        ("<article><h1><a href=x>Linked title</a></h1><p>Text.<ul><li><a href=y>Linked item</a></ul></article>", "Linked title\nText.\nLinked item"),
+        (f"<body><a name='top'><p>{story}</p>", html.unescape(story)),
+        (f"<body><div><a href=x>Home</div><p>{story}</p>", html.unescape(story)),
+        (f"<body><a href=x><div>Menu</div><div>Item</div></a><p>{story}</p>", html.unescape(story)),
         ("<script>var x = '<p>no</p>'</script><style>p{}</style><!-- <p>no</p> -->", ""),
     ]
     df = spark.createDataFrame([(i, p) for i, (p, _) in enumerate(pages)], "i int, html string")
