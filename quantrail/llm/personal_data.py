@@ -141,7 +141,10 @@ def candidates(text: str | Column) -> Column:
         when(has_digits & F.contains(text, F.lit(".")), matches(text, IP, "ip", True)),
         when(has_digits & text.rlike(TWELVE_DIGITS), let(spaced, lambda t: matches(t, CARD, "card", True))),
         when(F.contains(text, F.lit("+")), matches(text, PHONE, "phone", True)),
-        when(text.rlike(r"(?i)[\[( ]at[\]) ]") & text.rlike(r"(?i)[\[( ]dot[\]) ]"), matches(text, WIDE["email"], "email", False)),
+        when(
+            text.rlike(r"(?i)[\[(] ?at ?[\])]") | text.rlike(r"(?i) at ") & text.rlike(r"(?i)[\[( ]dot[\]) ]"),
+            matches(text, WIDE["email"], "email", False),
+        ),
         when(has_digits, matches(text, WIDE["card"], "card", False)),
         when(has_digits, matches(text, WIDE["phone"], "phone", False)),
     )

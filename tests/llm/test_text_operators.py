@@ -103,6 +103,16 @@ def test_personal_data_spans(spark):
     assert personal_data.accepted_shapes(df.limit(0), "c") == []
 
 
+def test_looser_emails(spark):
+    # Addresses made up for the test.
+    rows = ["ask joe [at] host.com now", "ask joe(at)host.com now", "joe at host dot com", "nothing here"]
+    rows += [f"mail name{i}@host.org or 1.1.1.{i} not 999.1.1.{i}" for i in range(40)]
+    df = texts(spark, list(enumerate(rows))).withColumn("c", personal_data.candidates("text")).cache()
+    spans = personal_data.all_spans("c", personal_data.accepted_shapes(df, "c"))
+    got = df.where("doc_id < 4").select("doc_id", personal_data.redact("text", spans).alias("r")).orderBy("doc_id").collect()
+    assert [r.r for r in got] == ["ask [EMAIL] now", "ask [EMAIL] now", "[EMAIL]", rows[3]]
+
+
 def test_quality_measures_and_certified_cutoffs(spark):
     rng = random.Random(2)
     rows = ODD + [prose(rng, 60), "one two three one two three", "a b\na b\n\n \na b # $", "x y z " * 40]
