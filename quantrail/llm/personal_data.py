@@ -88,6 +88,11 @@ def is_valid(kind: str, match: Column) -> Column:
     return F.lit(True)
 
 
+def no_domain(c: Column) -> Column:
+    """Whether a looser email ends in a number, as in ``meet at 10.30``; no domain does."""
+    return (c["kind"] == "email") & ~c["strict"] & c["match"].rlike(r"[^A-Za-z0-9-][0-9]+$")
+
+
 def matches(text: Column, pattern: str, kind: str, strict: bool) -> Column:
     """All matches of a pattern as structs of kind, place, strings and form.
 
@@ -166,7 +171,7 @@ def candidates(text: str | Column) -> Column:
             c["start"].alias("start"),
             c["end"].alias("end"),
             c["strict"].alias("strict"),
-            pick({k: is_valid(k, c["match"]) for k in KINDS}).alias("valid"),
+            (pick({k: is_valid(k, c["match"]) for k in KINDS}) & ~no_domain(c)).alias("valid"),
             shape.alias("shape"),
         )
 
@@ -199,7 +204,8 @@ def accepted_shapes(
     candidate is accepted.
     """
     each = spans.select(F.explode(spans_col).alias("c"), (F.pmod(F.xxhash64(key), F.lit(2)) == 0).alias("fit"))
-    good, bad = F.col("c.strict") & F.col("c.valid"), ~F.col("c.valid")
+    # Looser emails that are times or prices say nothing about the shape of others.
+    good, bad = F.col("c.strict") & F.col("c.valid"), ~F.col("c.valid") & (F.col("c.kind") != "email")
     counts = materialize(
         each.groupBy("c.shape").agg(
             F.count_if(F.col("fit") & good).alias("fit_good"),

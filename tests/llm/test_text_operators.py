@@ -105,7 +105,7 @@ def test_personal_data_spans(spark):
 
 def test_looser_emails(spark):
     # Addresses made up for the test.
-    rows = ["ask joe [at] host.com now", "ask joe(at)host.com now", "joe at host dot com", "nothing here"]
+    rows = ["ask joe [at] host.com now", "ask joe(at)host.com now", "joe at host dot com", "the dot is where we meet at 10.30"]
     rows += [f"mail name{i}@host.org or 1.1.1.{i} not 999.1.1.{i}" for i in range(40)]
     df = texts(spark, list(enumerate(rows))).withColumn("c", personal_data.candidates("text")).cache()
     spans = personal_data.all_spans("c", personal_data.accepted_shapes(df, "c"))
