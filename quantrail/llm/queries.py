@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quantrail.llm import benchmark_leaks, byte_bpe, main_text, near_duplicates, personal_data, quality_rules, quality_score, repeated_spans, token_count, url_rules
+from quantrail.llm import benchmark_leaks, byte_bpe, jaccard_join, main_text, near_duplicates, personal_data, quality_rules, quality_score, repeated_spans, token_count, url_rules
 from quantrail.session import materialize
 
 #: The rank file in the tokenizer folder.
@@ -128,3 +128,9 @@ def remove_repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to."""
     return near_duplicates.group_duplicates(read(spark, folder, "documents"))
+
+
+def join_similar_shingle_sets(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents linked by at least 90 % equal three-word shingles."""
+    groups = jaccard_join.similar_groups(read(spark, folder, "documents"))
+    return groups.select("doc_id", "n_shingles", F.col("group").alias("component_id"))
