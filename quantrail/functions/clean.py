@@ -6,11 +6,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_PER_DAY = 86_400_000_000
+WHITE_SPACE = " \t\n\v\f\r"
 
 
 def clean_symbol(col: str | Column) -> Column:
-    """Ticker with surrounding spaces removed and letters upper-cased."""
-    return F.upper(F.trim(F.col(col) if isinstance(col, str) else col))
+    """Ticker with surrounding white space removed and letters upper-cased."""
+    return F.upper(F.trim(F.col(col) if isinstance(col, str) else col, F.lit(WHITE_SPACE)))
 
 
 def symbol_ok(cleaned: Column) -> Column:

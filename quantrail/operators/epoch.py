@@ -8,7 +8,8 @@ values across block boundaries:
 
 1. each block summarises its position recurrence as an affine map;
 2. the entering positions follow from the seeds and those maps; each block
-   then summarises both reward moments and its last derivative vector;
+   then summarises both reward moments and its last derivative vector, which
+   are stored;
 3. with all entering values known, each block yields its gradient terms and
    its last step, and a per-symbol aggregate finishes the epoch.
 
@@ -19,6 +20,8 @@ values and the epoch is a single pass.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,28 +72,28 @@ def carried_values(series: BlockedSeries, state: DataFrame, joined: DataFrame) -
     """``f_in, a_in, b_in, d_in`` entering every block; None for one-block series."""
     if series.max_blocks <= 1:
         return None
-    seeds = state.select(*RUN_KEYS, "f", "a", "b", "d")
-    pos_maps = joined.mapInArrow(kernels.position_summaries, kernels.F_SUMMARY_SCHEMA)
-    f_in = _cut(entering_values(
-        pos_maps.join(seeds.select(*RUN_KEYS, "f"), RUN_KEYS), RUN_KEYS, "block", "f_mul", ["f_add"], ["f"],
-        ["f_in"], series.max_blocks,
-    ))
-    moment_maps = joined.join(f_in, BLOCK_KEYS).mapInArrow(kernels.moment_summaries, kernels.AB_SUMMARY_SCHEMA)
-    ab_in = entering_values(
-        moment_maps.join(seeds.select(*RUN_KEYS, "a", "b"), RUN_KEYS), RUN_KEYS, "block", "ab_mul",
-        ["a_add", "b_add"], ["a", "b"], ["a_in", "b_in"], series.max_blocks,
-    )
+    maps = joined.mapInArrow(kernels.position_maps, kernels.MAP_SCHEMA)
+    f_in = _cut(_entering(maps, state, ["f"], series.max_blocks))
+    moments = _cut(joined.join(f_in, BLOCK_KEYS).mapInArrow(kernels.moment_maps, kernels.MOMENT_MAP_SCHEMA))
+    ab_in = _entering(moments.select(*BLOCK_KEYS, "map"), state, ["a", "b"], series.max_blocks)
     # The derivative vector entering block k is the last one of block k-1.
-    d_shift = moment_maps.select(*RUN_KEYS, (F.col("block") + 1).alias("block"), F.col("d_last").alias("d_in"))
+    d_shift = moments.select(*RUN_KEYS, (F.col("block") + 1).alias("block"), F.col("d_last").alias("d_in"))
     carried = (
         f_in.join(ab_in, BLOCK_KEYS)
         .join(d_shift, BLOCK_KEYS, "left")
-        .join(seeds.select(*RUN_KEYS, F.col("d").alias("_d0")), RUN_KEYS)
+        .join(state.select(*RUN_KEYS, F.col("d").alias("_d0")), RUN_KEYS)
         .select(*BLOCK_KEYS, "f_in", "a_in", "b_in", F.coalesce("d_in", "_d0").alias("d_in"))
     )
     return _cut(carried)
 
 
+def _entering(maps: DataFrame, state: DataFrame, names: list[str], max_blocks: int) -> DataFrame:
+    """``<name>_in`` entering every block, from the state's seeds and the blocks' maps."""
+    seeds = state.select(*RUN_KEYS, F.array(*names).alias("values"))
+    found = entering_values(maps, RUN_KEYS, "block", seeds, max_blocks)
+    return found.select(*BLOCK_KEYS, *[F.col("values")[j].alias(f"{name}_in") for j, name in enumerate(names)])
+
+
 def _cut(df: DataFrame) -> DataFrame:
     """Store a small per-block table (one row per block) in the work folder.
 
@@ -105,9 +108,11 @@ def _with_entering(series: BlockedSeries, state: DataFrame) -> DataFrame:
     return joined if carried is None else joined.join(carried, BLOCK_KEYS)
 
 
-def trace(series: BlockedSeries, state: DataFrame) -> DataFrame:
-    """Every per-step quantity of one epoch, one row per (run_id, symbol, idx)."""
-    return _with_entering(series, state).mapInArrow(kernels.block_traces, kernels.TRACE_SCHEMA)
+def trace(series: BlockedSeries, state: DataFrame, columns: Sequence[str] = tuple(kernels.TRACE_COLUMNS)) -> DataFrame:
+    """The chosen per-step quantities of one epoch, one row per (run_id, symbol, idx)."""
+    types = "".join(f", {c} {kernels.TRACE_COLUMNS[c]}" for c in columns)
+    kernel = kernels.block_traces(list(columns))
+    return _with_entering(series, state).mapInArrow(kernel, f"run_id long, symbol string, idx long{types}")
 
 
 def epoch_totals(series: BlockedSeries, state: DataFrame) -> DataFrame:
@@ -115,7 +120,7 @@ def epoch_totals(series: BlockedSeries, state: DataFrame) -> DataFrame:
     results = _with_entering(series, state).mapInArrow(kernels.block_results, kernels.BLOCK_RESULT_SCHEMA)
     last = F.struct("f_last", "a_last", "b_last", "d_last")
     return results.groupBy(*RUN_KEYS).agg(
-        F.array(*[F.sum(F.col("g")[j]) for j in range(kernels.N_WEIGHTS)]).alias("g"),
+        F.array(*[F.sum(F.col("g")[j]) for j in range(series.n_features + 1)]).alias("g"),
         F.sum("n_used").alias("n_used"),
         F.max_by(last, "block").alias("last"),
     )

@@ -8,8 +8,8 @@ summaries (used to compute the carries of later blocks) or per-step traces.
 
 The recurrences are evaluated sequentially, exactly as defined:
 
-* signal      ``f'_i = t0*c_i + t1*low_i + t2*high_i + t3*volume_i``
-* position    ``f_i = f'_i + t4*f_(i-1)``
+* signal      ``f'_i = t_1*x_i1 + ... + t_k*x_ik`` over the k features
+* position    ``f_i = f'_i + t_(k+1)*f_(i-1)``
 * reward      ``r_i = f_(i-1)*c_i - delta*|f_i - f_(i-1)|``
 * moments     ``a_i = (1-eta)*a_(i-1) + eta*r_i``, ``b_i = (1-eta)*b_(i-1) + eta*r_i^2``
 * utility     ``du_dr_i = (b_(i-1) - a_(i-1)*r_i) / v_i^1.5`` with ``v_i = b_(i-1) - a_(i-1)^2``,
@@ -17,44 +17,40 @@ The recurrences are evaluated sequentially, exactly as defined:
 * partials    ``dr_df_i = sign(f_(i-1) - f_i)`` (``+1`` on a tie under the
   ``positive`` rule) and ``dr_df_prev_i = c_i - dr_df_i``
 * gradient    ``term_i = du_dr_i * (dr_df_i*d_i + dr_df_prev_i*d_(i-1))`` with
-  ``d_i = [c_i, low_i, high_i, volume_i, f_(i-1)]``
+  ``d_i = [x_i1, ..., x_ik, f_(i-1)]``
 
-Nothing is clipped or rescaled: values follow IEEE double arithmetic.
+``c_i`` is the price change, whether or not it is a feature.  Nothing is clipped or
+rescaled: values follow IEEE double arithmetic.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
+from quantrail.operators import affine
+
 # Ship this module's functions to the Python workers by value, so executors
 # need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-N_WEIGHTS = 5
-
-STATE_FIELDS = (
-    "run_id long, symbol string, theta array<double>, f double, a double, b double, d array<double>, "
-    "delta double, eta double, rho double, tie string, epochs int"
-)
-F_SUMMARY_SCHEMA = "run_id long, symbol string, block long, f_mul double, f_add double"
-AB_SUMMARY_SCHEMA = (
-    "run_id long, symbol string, block long, ab_mul double, a_add double, b_add double, "
-    "d_last array<double>"
-)
+MAP_SCHEMA = "run_id long, symbol string, block long, map array<double>"
+MOMENT_MAP_SCHEMA = MAP_SCHEMA + ", d_last array<double>"
 BLOCK_RESULT_SCHEMA = (
     "run_id long, symbol string, block long, g array<double>, n_used long, "
     "f_last double, a_last double, b_last double, d_last array<double>"
 )
-TRACE_SCHEMA = (
-    "run_id long, symbol string, idx long, f_prime double, f double, f_prev double, r double, "
-    "a double, b double, a_prev double, b_prev double, v double, du_dr double, ds double, "
-    "dr_df double, dr_df_prev double, d array<double>, term array<double>"
-)
+#: Per-step quantities a trace can hold, and their types.
+TRACE_COLUMNS = {
+    **dict.fromkeys(
+        ("f_prime", "f", "f_prev", "r", "a", "b", "a_prev", "b_prev", "v", "du_dr", "ds", "dr_df", "dr_df_prev"), "double"
+    ),
+    "d": "array<double>", "term": "array<double>",
+}
 TRAINED_SCHEMA = (
     "run_id long, symbol string, theta array<double>, f double, d array<double>, a double, b double, "
     "first_bad_epoch int, max_abs_theta_r double"
@@ -88,6 +84,13 @@ def _list_array(rows: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offs, pa.int32()), pa.array(vals, pa.float64()))
 
 
+def _matrix_lists(rows: np.ndarray, valid: np.ndarray | None = None) -> pa.ListArray:
+    """One list per row of a matrix; rows that are not ``valid`` are NULL."""
+    offs = pa.array(np.arange(len(rows) + 1) * rows.shape[1], pa.int32())
+    mask = None if valid is None else pa.array(~valid)
+    return pa.ListArray.from_arrays(offs, pa.array(np.ascontiguousarray(rows).ravel(), pa.float64()), mask=mask)
+
+
 def _nullable(x: np.ndarray, valid: np.ndarray) -> pa.Array:
     return pa.array(x, pa.float64(), mask=~valid)
 
@@ -99,20 +102,24 @@ def _nullable(x: np.ndarray, valid: np.ndarray) -> pa.Array:
 class Block:
     """Features of one block and the policy applied to it."""
 
-    __slots__ = ("c", "x1", "x2", "x3", "theta", "delta", "eta", "tie_positive")
+    __slots__ = ("c", "x", "theta", "delta", "eta", "tie_positive")
 
-    def __init__(self, c, x1, x2, x3, theta, delta, eta, tie_positive):
-        self.c, self.x1, self.x2, self.x3 = c, x1, x2, x3
+    def __init__(self, c, x, theta, delta, eta, tie_positive):
+        self.c, self.x = c, x.reshape(-1, len(c))
         self.theta = [float(t) for t in theta]
+        if len(self.theta) != len(self.x) + 1:
+            raise ValueError(f"{len(self.x)} features need {len(self.x) + 1} weights, not {len(self.theta)}")
         self.delta, self.eta, self.tie_positive = float(delta), float(eta), bool(tie_positive)
 
     def signal(self) -> np.ndarray:
-        t0, t1, t2, t3, _ = self.theta
-        return ((t0 * self.c + t1 * self.x1) + t2 * self.x2) + t3 * self.x3
+        total = self.theta[0] * self.x[0] if len(self.x) else np.zeros(len(self.c))
+        for weight, feature in zip(self.theta[1:-1], self.x[1:]):
+            total = total + weight * feature
+        return total
 
     def positions(self, f_in: float) -> tuple[np.ndarray, np.ndarray]:
         """``f`` and ``f_prev`` along the block, entering with ``f_in``."""
-        tr = self.theta[4]
+        tr = self.theta[-1]
         f = np.empty(len(self.c))
         y = f_in
         for p, v in enumerate(self.signal().tolist()):
@@ -139,7 +146,7 @@ class Block:
         return a, b
 
     def features(self, f_prev: np.ndarray) -> np.ndarray:
-        return np.column_stack([self.c, self.x1, self.x2, self.x3, f_prev])
+        return np.vstack([self.x, f_prev]).T
 
     def trace(self, f_in: float, a_in: float, b_in: float, d_in: np.ndarray) -> dict[str, np.ndarray]:
         """Every per-step quantity of one epoch over the block."""
@@ -160,7 +167,7 @@ class Block:
         dr_df = np.where(diff > 0, 1.0, np.where(diff < 0, -1.0, np.where(diff == 0, tie, np.nan)))
         dr_df_prev = self.c - dr_df
         d = self.features(f_prev)
-        d_prev = np.vstack([np.asarray(d_in, dtype=np.float64).reshape(1, N_WEIGHTS), d[:-1]])
+        d_prev = np.vstack([np.asarray(d_in, dtype=np.float64).reshape(1, -1), d[:-1]])
         with np.errstate(all="ignore"):
             term = du[:, None] * (dr_df[:, None] * d + dr_df_prev[:, None] * d_prev)
         return {
@@ -173,16 +180,16 @@ class Block:
         """Gradient contribution and last-step state of one epoch over the block."""
         t = self.trace(f_in, a_in, b_in, d_in)
         used = t["du_ok"]
-        g = t["term"][used].sum(axis=0) if used.any() else np.zeros(N_WEIGHTS)
+        g = t["term"][used].sum(axis=0) if used.any() else np.zeros(len(self.theta))
         return g, int(used.sum()), float(t["f"][-1]), float(t["a"][-1]), float(t["b"][-1]), t["d"][-1].copy()
 
 
 def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[int, Block]]:
-    c, x1, x2, x3 = (_lists(batch, n) for n in ("c", "x1", "x2", "x3"))
+    c, x = _lists(batch, "c"), _lists(batch, "x")
     theta = _lists(batch, "theta")
     delta, eta, tie = _col(batch, "delta"), _col(batch, "eta"), _col(batch, "tie")
     for i in range(batch.num_rows):
-        yield i, Block(c[i], x1[i], x2[i], x3[i], theta[i], delta[i], eta[i], tie[i] == "positive")
+        yield i, Block(c[i], x[i], theta[i], delta[i], eta[i], tie[i] == "positive")
 
 
 def _keys(batch: pa.RecordBatch) -> dict[str, pa.Array]:
@@ -193,41 +200,30 @@ def _keys(batch: pa.RecordBatch) -> dict[str, pa.Array]:
 # Kernels (each maps an iterator of joined block batches to result batches)
 
 
-def power(base: float, n: int) -> float:
-    """``base**n``, infinite where a Python float would raise an overflow error."""
-    with np.errstate(over="ignore"):
-        return float(np.float64(base) ** n)
-
-
-def position_summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per block: the affine map ``f_out = f_mul*f_in + f_add`` of the position recurrence."""
+def position_maps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per block: the map from the position entering it to the one leaving it."""
     for batch in batches:
-        mul, add = [], []
+        maps = []
         for _, blk in _blocks(batch):
-            f, _ = blk.positions(0.0)
-            mul.append(power(blk.theta[4], len(f)))
-            add.append(float(f[-1]))
-        yield pa.RecordBatch.from_pydict({**_keys(batch), "f_mul": pa.array(mul, pa.float64()),
-                                          "f_add": pa.array(add, pa.float64())})
+            signal = blk.signal()
+            maps.append(affine.block_map(blk.theta[-1], len(signal), [affine.last_value(blk.theta[-1], signal)]))
+        yield pa.RecordBatch.from_pydict({**_keys(batch), "map": _list_array(maps)})
 
 
-def moment_summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per block, given its entering position: the affine maps of both moments
-    and the last step's derivative vector (the next block's ``d_(i-1)``)."""
+def moment_maps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per block, given its entering position: the map of both moments and the last
+    step's derivative vector (the next block's ``d_(i-1)``)."""
     for batch in batches:
         f_in = _col(batch, "f_in")
-        mul, a_add, b_add, d_last = [], [], [], []
+        maps, d_last = [], []
         for i, blk in _blocks(batch):
             f, f_prev = blk.positions(f_in[i])
-            a, b = blk.moments(blk.rewards(f, f_prev), 0.0, 0.0)
-            mul.append(power(1.0 - blk.eta, len(f)))
-            a_add.append(float(a[-1]))
-            b_add.append(float(b[-1]))
-            d_last.append(np.array([blk.c[-1], blk.x1[-1], blk.x2[-1], blk.x3[-1], f_prev[-1]]))
-        yield pa.RecordBatch.from_pydict({
-            **_keys(batch), "ab_mul": pa.array(mul, pa.float64()), "a_add": pa.array(a_add, pa.float64()),
-            "b_add": pa.array(b_add, pa.float64()), "d_last": _list_array(d_last),
-        })
+            with np.errstate(all="ignore"):
+                r = blk.rewards(f, f_prev)
+                values = [affine.last_value(1.0 - blk.eta, v) for v in (blk.eta * r, blk.eta * (r * r))]
+            maps.append(affine.block_map(1.0 - blk.eta, len(f), values))
+            d_last.append(np.append(blk.x[:, -1], f_prev[-1]))
+        yield pa.RecordBatch.from_pydict({**_keys(batch), "map": _list_array(maps), "d_last": _list_array(d_last)})
 
 
 def _entering(batch: pa.RecordBatch):
@@ -257,32 +253,32 @@ def block_results(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         })
 
 
-def block_traces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One output row per step with every per-step quantity of the epoch."""
-    for batch in batches:
-        f_in, a_in, b_in, d_in = _entering(batch)
-        idx0 = _col(batch, "idx0")
-        run_ids, symbols = _col(batch, "run_id"), _col(batch, "symbol")
-        for i, blk in _blocks(batch):
-            t = blk.trace(f_in[i], a_in[i], b_in[i], d_in[i])
-            n = len(t["f"])
-            ok = t["du_ok"]
-            term_rows = [t["term"][p] for p in range(n)]
-            term = _list_array(term_rows)
-            term = pa.ListArray.from_arrays(term.offsets, term.values, mask=pa.array(~ok))
-            yield pa.RecordBatch.from_pydict({
-                "run_id": pa.array([run_ids[i]] * n, pa.int64()),
-                "symbol": pa.array([symbols[i]] * n, pa.string()),
-                "idx": pa.array(np.arange(idx0[i], idx0[i] + n, dtype=np.int64)),
-                **{k: pa.array(t[k], pa.float64()) for k in
-                   ("f_prime", "f", "f_prev", "r", "a", "b", "a_prev", "b_prev", "v")},
-                "du_dr": _nullable(t["du_dr"], ok),
-                "ds": _nullable(t["ds"], t["ds_ok"]),
-                "dr_df": pa.array(t["dr_df"], pa.float64()),
-                "dr_df_prev": pa.array(t["dr_df_prev"], pa.float64()),
-                "d": _list_array([t["d"][p] for p in range(n)]),
-                "term": term,
-            })
+def block_traces(columns: Sequence[str]):
+    """A kernel giving one row per step with the chosen quantities of the epoch."""
+    valid = {"du_dr": "du_ok", "ds": "ds_ok", "term": "du_ok"}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            f_in, a_in, b_in, d_in = _entering(batch)
+            idx0 = _col(batch, "idx0")
+            run_ids, symbols = _col(batch, "run_id"), _col(batch, "symbol")
+            for i, blk in _blocks(batch):
+                t = blk.trace(f_in[i], a_in[i], b_in[i], d_in[i])
+                n = len(t["f"])
+                out = {
+                    "run_id": pa.array(np.full(n, run_ids[i], np.int64)),
+                    "symbol": pa.array([symbols[i]], pa.string()).take(pa.array(np.zeros(n, np.int32))),
+                    "idx": pa.array(np.arange(idx0[i], idx0[i] + n, dtype=np.int64)),
+                }
+                for c in columns:
+                    ok = t[valid[c]] if c in valid else None
+                    if t[c].ndim == 2:
+                        out[c] = _matrix_lists(t[c], ok)
+                    else:
+                        out[c] = pa.array(t[c], pa.float64()) if ok is None else _nullable(t[c], ok)
+                yield pa.RecordBatch.from_pydict(out)
+
+    return run
 
 
 def _finite_state(theta, f, d, a, b) -> bool:
@@ -305,14 +301,14 @@ def train_whole_series(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
             theta = np.asarray(blk.theta, dtype=np.float64)
             f, a, b, d = float(f0[i]), float(a0[i]), float(b0[i]), np.asarray(d0[i], dtype=np.float64)
             first_bad = None
-            max_tr = abs(theta[4]) if _finite_state(theta, f, d, a, b) else None
+            max_tr = abs(theta[-1]) if _finite_state(theta, f, d, a, b) else None
             for e in range(int(epochs[i])):
                 blk.theta = theta.tolist()
                 with np.errstate(all="ignore"):
                     g, _, f, a, b, d = blk.epoch(f, a, b, d)
                     theta = theta + float(rho[i]) * g
                 if _finite_state(theta, f, d, a, b):
-                    max_tr = abs(theta[4]) if max_tr is None else max(max_tr, abs(theta[4]))
+                    max_tr = abs(theta[-1]) if max_tr is None else max(max_tr, abs(theta[-1]))
                 elif first_bad is None:
                     first_bad = e + 1
             out["theta"].append(theta)

@@ -1,16 +1,16 @@
-"""First-order linear recurrences across blocks: ``y_(p+1) = mul_p * y_p + add_p``.
-
-A long series is cut into blocks; each block is summarised by the affine map
-it applies to the value entering it.  This module computes, for every block,
-the value entering it, from the per-key seed and the summaries of the blocks
-before it.  Affine maps compose associatively, so the work nests: when a key
-has more than ``fanout`` blocks, blocks are grouped, each group is composed
-into one map, the groups' entering values are computed recursively, and the
-values are then expanded inside each group.  No step ever collects more than
-``fanout`` summaries into one row, however long a series is.
-
-Only summaries move here (one row per block), and the folds are Spark
-higher-order functions evaluated in the JVM.
+"""Values carried from block to block along long series.
+
+A long series is cut into blocks, and each block is summarised by what it does to the
+values entering it: it adds a total (running sums), or applies an affine map
+(first-order linear recurrences, see :mod:`quantrail.operators.affine`).  This module
+computes the values entering every block from the per-key seeds and the summaries of
+the blocks before it.  Summaries compose associatively, so the work nests: when a key
+has more than ``fanout`` blocks, blocks are grouped, each group is composed into one
+summary, the groups' entering values are computed recursively, and the values are then
+expanded inside each group.  No step ever collects more than ``fanout`` summaries into
+one row, however long a series is.
+
+Only summaries move here, one row per block.
 """
 
 from __future__ import annotations
@@ -20,105 +20,69 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_FANOUT = 512
-
-
-def _sorted_steps(pos: str, mul: str | None, adds: Sequence[str]) -> Column:
-    fields = [F.col(pos).alias("p"), (F.lit(1.0) if mul is None else F.col(mul)).alias("m")]
-    fields += [F.col(c).alias(f"x{j}") for j, c in enumerate(adds)]
-    return F.sort_array(F.collect_list(F.struct(*fields)))
-
-
-def _affine(r: Column, value: Column, j: int) -> Column:
-    """``m*value + x``; a zero stays zero even where ``m`` has grown to infinity."""
-    return F.when(value == 0, r[f"x{j}"]).otherwise(r["m"] * value + r[f"x{j}"])
-
-
-def _emit_entering(steps: Column, starts: Sequence[Column], types: Sequence[str], plain: bool) -> Column:
-    """Fold sorted steps from ``starts``; return an array of (p, value entering p)."""
-    n = len(types)
-    out_type = "array<struct<p:long," + ",".join(f"o{j}:{t}" for j, t in enumerate(types)) + ">>"
-    init = F.struct(*[s.cast(types[j]).alias(f"y{j}") for j, s in enumerate(starts)],
-                    F.array().cast(out_type).alias("out"))
+from quantrail.operators import affine
 
-    def step(acc, r):
-        entering = F.struct(r["p"].cast("long").alias("p"), *[acc[f"y{j}"].alias(f"o{j}") for j in range(n)])
-        if plain:
-            nxt = [(acc[f"y{j}"] + r[f"x{j}"]).cast(types[j]).alias(f"y{j}") for j in range(n)]
-        else:
-            nxt = [_affine(r, acc[f"y{j}"], j).alias(f"y{j}") for j in range(n)]
-        return F.struct(*nxt, F.array_append(acc["out"], entering).alias("out"))
-
-    return F.aggregate(steps, init, step)["out"]
-
-
-def _compose(steps: Column, types: Sequence[str], plain: bool) -> Column:
-    """Compose sorted steps into one map: struct(m, x0..x(n-1))."""
-    n = len(types)
-    init = F.struct(F.lit(1.0).alias("m"), *[F.lit(0).cast(t).alias(f"x{j}") for j, t in enumerate(types)])
-
-    def step(acc, r):
-        if plain:
-            xs = [(acc[f"x{j}"] + r[f"x{j}"]).cast(types[j]).alias(f"x{j}") for j in range(n)]
-        else:
-            xs = [_affine(r, acc[f"x{j}"], j).alias(f"x{j}") for j in range(n)]
-        return F.struct((r["m"] * acc["m"]).alias("m"), *xs)
-
-    return F.aggregate(steps, init, step)
+DEFAULT_FANOUT = 512
 
 
-def entering_values(
+def entering_sums(
     steps: DataFrame,
     keys: Sequence[str],
     pos: str,
-    mul: str | None,
-    adds: Sequence[str],
-    seeds: Sequence[str],
-    outs: Sequence[str],
+    totals: dict[str, str],
     max_steps: int,
     fanout: int = DEFAULT_FANOUT,
-    types: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Value entering every step of per-key affine recurrences sharing ``mul``.
-
-    ``steps`` has one row per ``(keys, pos)`` with ``pos`` dense from 0, the
-    multiplier ``mul``, one additive column per recurrence in ``adds`` and the
-    per-key seeds in ``seeds`` (repeated on every row).  Returns
-    ``keys, pos, outs`` where ``outs[j]`` is recurrence ``j`` entering ``pos``.
-    ``max_steps`` bounds the number of steps of any key.  With ``mul=None``
-    the recurrences are plain running sums, computed exactly in ``types``
-    (default double; use ``bigint`` for integer totals).
+    """``keys, pos`` and per ``{out: total}`` the sum of the totals before ``pos``.
+
+    ``pos`` is dense from 0 and below ``max_steps``.  Sums keep the columns' types, so
+    integer totals are exact.
     """
-    keys, adds, seeds, outs = list(keys), list(adds), list(seeds), list(outs)
-    n = len(adds)
-    types = list(types or ["double"] * n)
-    plain = mul is None
+    keys, outs, cols = list(keys), list(totals), list(totals.values())
+    types = [t for _, t in steps.select(*cols).dtypes]
     if max_steps <= fanout:
-        grouped = steps.groupBy(*keys).agg(
-            _sorted_steps(pos, mul, adds).alias("_steps"), *[F.first(s).alias(f"_s{j}") for j, s in enumerate(seeds)]
-        )
-        emitted = grouped.select(
-            *keys, F.inline(_emit_entering(F.col("_steps"), [F.col(f"_s{j}") for j in range(n)], types, plain))
-        )
+        listed = F.sort_array(F.collect_list(F.struct(F.col(pos).alias("p"), *[F.col(c).alias(f"x{j}") for j, c in enumerate(cols)])))
+        out_type = "array<struct<p:long," + ",".join(f"o{j}:{t}" for j, t in enumerate(types)) + ">>"
+        start = F.struct(*[F.lit(0).cast(t).alias(f"y{j}") for j, t in enumerate(types)], F.array().cast(out_type).alias("out"))
+
+        def step(acc: Column, r: Column) -> Column:
+            entering = F.struct(r["p"].cast("long").alias("p"), *[acc[f"y{j}"].alias(f"o{j}") for j in range(len(cols))])
+            sums = [(acc[f"y{j}"] + r[f"x{j}"]).cast(t).alias(f"y{j}") for j, t in enumerate(types)]
+            return F.struct(*sums, F.array_append(acc["out"], entering).alias("out"))
+
+        grouped = steps.groupBy(*keys).agg(listed.alias("_steps"))
+        emitted = grouped.select(*keys, F.inline(F.aggregate("_steps", start, step)["out"]))
         return emitted.select(*keys, F.col("p").alias(pos), *[F.col(f"o{j}").alias(o) for j, o in enumerate(outs)])
 
     grp = f"{pos}_grp"  # a new name per nesting level
     tagged = steps.withColumn(grp, F.expr(f"{pos} div {fanout}"))
-    grouped = tagged.groupBy(*keys, grp).agg(
-        _sorted_steps(pos, mul, adds).alias("_steps"), *[F.first(s).alias(f"_s{j}") for j, s in enumerate(seeds)]
-    )
-    composed = grouped.select(
-        *keys, grp, *[f"_s{j}" for j in range(n)], _compose(F.col("_steps"), types, plain).alias("_c")
-    )
-    group_steps = composed.select(
-        *keys, grp, F.col("_c.m").alias("_m"), *[F.col(f"_c.x{j}").alias(f"_x{j}") for j in range(n)],
-        *[f"_s{j}" for j in range(n)],
-    )
-    group_in = entering_values(
-        group_steps, keys, grp, None if plain else "_m", [f"_x{j}" for j in range(n)], [f"_s{j}" for j in range(n)],
-        [f"_g{j}" for j in range(n)], max_steps // fanout + 1, fanout, types,
-    )
-    expanded = grouped.join(group_in, [*keys, grp]).select(
-        *keys, F.inline(_emit_entering(F.col("_steps"), [F.col(f"_g{j}") for j in range(n)], types, plain))
+    sums = tagged.groupBy(*keys, grp).agg(*[F.sum(c).cast(t).alias(f"_t{j}") for j, (c, t) in enumerate(zip(cols, types))])
+    before = entering_sums(sums, keys, grp, {f"{grp}_in{j}": f"_t{j}" for j in range(len(cols))}, max_steps // fanout + 1, fanout)
+    inside = entering_sums(tagged.withColumn(pos, F.expr(f"{pos} % {fanout}")), [*keys, grp], pos, totals, fanout, fanout)
+    return inside.join(before, [*keys, grp]).select(
+        *keys, F.expr(f"{grp} * {fanout} + {pos}").alias(pos), *[(F.col(o) + F.col(f"{grp}_in{j}")).alias(o) for j, o in enumerate(outs)]
     )
-    return expanded.select(*keys, F.col("p").alias(pos), *[F.col(f"o{j}").alias(o) for j, o in enumerate(outs)])
+
+
+def entering_values(
+    steps: DataFrame, keys: Sequence[str], pos: str, seeds: DataFrame, max_steps: int, fanout: int = DEFAULT_FANOUT
+) -> DataFrame:
+    """``keys, pos, values``: what enters every step of affine recurrences.
+
+    ``steps`` holds ``keys, pos, map`` with ``pos`` dense from 0 and below
+    ``max_steps``; ``seeds`` holds ``keys, values``, those entering step 0.
+    """
+    keys = list(keys)
+    key_types = ", ".join(f"{k} {steps.schema[k].dataType.simpleString()}" for k in keys)
+    grp = f"{pos}_grp"  # a new name per nesting level
+    nested = max_steps > fanout
+    group = F.expr(f"{pos} div {fanout}") if nested else F.lit(0).cast("long")
+    listed = F.sort_array(F.collect_list(F.struct(F.col(pos).cast("long").alias("p"), "map"))).alias("steps")
+    grouped = steps.withColumn(grp, group).groupBy(*keys, grp).agg(listed)
+    if nested:
+        composed = grouped.mapInArrow(affine.compose_steps([*keys, grp]), f"{key_types}, {grp} long, map array<double>")
+        entering = entering_values(composed, keys, grp, seeds, max_steps // fanout + 1, fanout)
+        started = grouped.join(entering, [*keys, grp])
+    else:
+        started = grouped.join(seeds.select(*keys, "values"), keys)
+    return started.mapInArrow(affine.expand_steps(keys, pos), f"{key_types}, {pos} long, values array<double>")

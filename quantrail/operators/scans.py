@@ -5,7 +5,7 @@ symbol inside one task.  These operators instead cut every series into
 blocks of ``block_size`` steps: the running values inside a block come from a
 window partitioned by ``(symbol, block)`` (bounded size), and the value
 entering each block comes from the per-block totals through
-:func:`quantrail.operators.recurrence.entering_values`, which never holds more
+:func:`quantrail.operators.recurrence.entering_sums`, which never holds more
 than a bounded number of totals in one row.
 """
 
@@ -20,8 +20,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quantrail.operators import kernels
-from quantrail.operators.recurrence import entering_values
+from quantrail.operators import affine
+from quantrail.operators.recurrence import entering_sums, entering_values
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -54,12 +54,7 @@ def prefix_sums(
     within = Window.partitionBy(*keys, "_blk").orderBy(idx).rowsBetween(Window.unboundedPreceding, 0)
     local = blk.withColumns({f"_loc_{o}": F.sum(v).over(within) for o, v in values.items()})
     totals = blk.groupBy(*keys, "_blk").agg(*[F.sum(v).alias(f"_tot_{o}") for o, v in values.items()])
-    types = [t for _, t in totals.select(*[f"_tot_{o}" for o in values]).dtypes]
-    seeded = totals.withColumns({f"_seed_{o}": F.lit(0).cast(t) for o, t in zip(values, types)})
-    offsets = entering_values(
-        seeded, keys, "_blk", None, [f"_tot_{o}" for o in values], [f"_seed_{o}" for o in values],
-        [f"_off_{o}" for o in values], _max_blocks(totals), types=types,
-    )
+    offsets = entering_sums(totals, [*keys], "_blk", {f"_off_{o}": f"_tot_{o}" for o in values}, _max_blocks(totals))
     out = local.join(offsets, [*keys, "_blk"])
     return out.withColumns({o: F.col(f"_off_{o}") + F.col(f"_loc_{o}") for o in values}).drop(
         "_blk", *[f"_loc_{o}" for o in values], *[f"_off_{o}" for o in values]
@@ -70,22 +65,13 @@ def prefix_sums(
 # Decayed sums y_i = decay * y_(i-1) + v_i
 
 
-def _decay_summary(decay: float):
+def _decay_maps(decay: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            vals = batch.column("_v")
-            offs = vals.offsets.to_numpy()
-            flat = vals.values.to_numpy(zero_copy_only=False)
-            mul, add = [], []
-            for i in range(len(vals)):
-                y = 0.0
-                for v in flat[offs[i]:offs[i + 1]].tolist():
-                    y = decay * y + v
-                add.append(y)
-                mul.append(kernels.power(decay, int(offs[i + 1] - offs[i])))
+            blocks = [v.values.to_numpy(zero_copy_only=False) for v in batch.column("_v")]
+            maps = [affine.block_map(decay, len(v), [affine.last_value(decay, v)]).tolist() for v in blocks]
             yield pa.RecordBatch.from_pydict({
-                "_key": batch.column("_key"), "_blk": batch.column("_blk"),
-                "_mul": pa.array(mul, pa.float64()), "_add": pa.array(add, pa.float64()),
+                "_key": batch.column("_key"), "_blk": batch.column("_blk"), "map": pa.array(maps, pa.list_(pa.float64())),
             })
     return run
 
@@ -136,10 +122,10 @@ def decayed_sum(
         F.min("_i").alias("_idx0"),
         F.transform(F.sort_array(F.collect_list(F.struct("_i", "_x"))), lambda r: r["_x"]).alias("_v"),
     )
-    summary = arrays.mapInArrow(_decay_summary(float(decay)), "_key string, _blk long, _mul double, _add double")
-    entering = entering_values(
-        summary.withColumn("_seed", F.lit(float(seed))), ["_key"], "_blk", "_mul", ["_add"], ["_seed"], ["_in"],
-        _max_blocks(arrays),
+    maps = arrays.mapInArrow(_decay_maps(float(decay)), "_key string, _blk long, map array<double>")
+    seeds = arrays.select("_key").distinct().withColumn("values", F.array(F.lit(float(seed))))
+    entering = entering_values(maps, ["_key"], "_blk", seeds, _max_blocks(arrays)).select(
+        "_key", "_blk", F.col("values")[0].alias("_in")
     )
     emitted = arrays.join(entering, ["_key", "_blk"]).mapInArrow(
         _decay_emit(float(decay)), "_key string, _idx long, _y double"

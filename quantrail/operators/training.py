@@ -22,7 +22,8 @@ from quantrail.functions.clean import all_finite, finite
 from quantrail.operators import kernels
 from quantrail.operators.blocks import BlockedSeries
 from quantrail.operators.epoch import RUN_KEYS, STATE_COLUMNS, _joined, epoch_totals, next_state
-from quantrail.session import path_exists, scratch_path
+from quantrail.session import materialize, path_exists, scratch_path
+from quantrail.sources.params import RunSettings
 
 RESULT_COLUMNS = ["run_id", "symbol", "theta", "f", "d", "a", "b", "first_bad_epoch", "max_abs_theta_r"]
 
@@ -67,8 +68,8 @@ def train(series: BlockedSeries, state: DataFrame, state_dir: str | None = None)
 
     Returns ``run_id, symbol, theta, f, d, a, b`` after the last epoch, with
     ``first_bad_epoch`` (first epoch after which a number was NaN or
-    infinite, NULL if none) and ``max_abs_theta_r`` (largest ``|theta[4]|``
-    over the finite states reached, the start included).
+    infinite, NULL if none) and ``max_abs_theta_r`` (largest recurrent
+    weight by size over the finite states reached, the start included).
 
     With a ``state_dir`` the state is stored after every epoch, and a run that
     was stopped goes on from there.  Changed series or settings, and runs that
@@ -85,7 +86,7 @@ def _train_blocked(series: BlockedSeries, state: DataFrame, state_dir: str | Non
     tracked = state.select(
         *STATE_COLUMNS,
         F.lit(None).cast("int").alias("first_bad_epoch"),
-        F.when(state_is_finite(), F.abs(F.col("theta")[4])).alias("max_abs_theta_r"),
+        F.when(state_is_finite(), F.abs(F.element_at("theta", -1))).alias("max_abs_theta_r"),
     )
     finished = None
     if state_dir is None:
@@ -106,7 +107,7 @@ def _train_blocked(series: BlockedSeries, state: DataFrame, state_dir: str | Non
             *STATE_COLUMNS,
             F.when(F.col("first_bad_epoch").isNull() & ~ok, F.lit(e + 1)).otherwise(F.col("first_bad_epoch"))
             .alias("first_bad_epoch"),
-            F.when(ok, F.greatest(F.col("max_abs_theta_r"), F.abs(F.col("theta")[4])))
+            F.when(ok, F.greatest(F.col("max_abs_theta_r"), F.abs(F.element_at("theta", -1))))
             .otherwise(F.col("max_abs_theta_r")).alias("max_abs_theta_r"),
         )
         tracked = stepped.unionByName(tracked.where(F.col("epochs") <= F.lit(e)))
@@ -117,6 +118,27 @@ def _train_blocked(series: BlockedSeries, state: DataFrame, state_dir: str | Non
     return tracked.select(*RESULT_COLUMNS)
 
 
+def train_shared(series: BlockedSeries, state: DataFrame, run: RunSettings) -> DataFrame:
+    """Train one weight vector for all symbols of ``state``; each keeps its own seeds.
+
+    After every epoch the weights move by ``rho`` times the mean gradient over the
+    symbols, so a long series has no more say than a short one.  Returns the state
+    after the last epoch.
+    """
+    for _ in range(run.epochs):
+        totals = materialize(epoch_totals(series, state), "gradients")
+        # One number per weight comes back, however many symbols there are.
+        means = [F.avg(F.col("g")[j]) for j in range(series.n_features + 1)]
+        theta = state.limit(1).crossJoin(totals.agg(F.array(*means).alias("mean"))).select(
+            F.zip_with("theta", "mean", lambda t, g: t + F.lit(run.rho) * g).alias("theta")
+        ).first()
+        if theta is None:
+            return state
+        shared = F.array(*[F.lit(float(t)) for t in theta["theta"]])
+        state = materialize(next_state(state, totals).withColumn("theta", shared), "shared-state")
+    return state
+
+
 def with_divergence(trained: DataFrame) -> DataFrame:
     """Add ``diverged`` and blank out the numbers of a diverged state."""
     ok = state_is_finite()

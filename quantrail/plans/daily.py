@@ -7,15 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quantrail.functions.clean import clean_symbol
 from quantrail.operators import scans
 from quantrail.session import new_version, root_tag
 from quantrail.sources import daily
 from quantrail.sources.daily import SERIES_COLUMNS
 
 
-def daily_series(spark: SparkSession, root: str) -> DataFrame:
-    """The cleaned, numbered daily feature series (not stored)."""
-    return daily.daily_series(daily.read_daily_bars(spark, root))
+def daily_series(spark: SparkSession, root: str, keep: Sequence[str] = ()) -> DataFrame:
+    """The cleaned, numbered daily feature series (not stored), with columns to ``keep``."""
+    return daily.daily_series(daily.read_daily_bars(spark, root), keep=keep)
 
 
 def build_feature_table(spark: SparkSession, root: str) -> DataFrame:
@@ -74,8 +75,9 @@ def series_head(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
 
 def filter_symbol(spark: SparkSession, root: str, symbols: Sequence[str] = ("QVXT",)) -> DataFrame:
     """The daily series of the chosen tickers (trimmed, case-insensitive)."""
-    wanted = sorted({s.strip().upper() for s in symbols if s is not None and s.strip()})
-    return daily_series(spark, root).where(F.col("symbol").isin(wanted)).select(*SERIES_COLUMNS)
+    wanted = daily.wanted_tickers(symbols)
+    raw = daily.read_daily_bars(spark, root).where(clean_symbol("symbol").isin(wanted))
+    return daily.daily_series(raw).select(*SERIES_COLUMNS)
 
 
 def _weekdays_before(day: F.Column) -> F.Column:

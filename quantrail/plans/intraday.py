@@ -44,8 +44,8 @@ def intraday_epoch_trace(spark: SparkSession, root: str, run_id: int = 2) -> Dat
     features = intraday.as_features(intraday_series(spark, root))
     runs = params.load_runs(spark, root, [run_id])
     blocks = blocked(features)
-    t = epoch.trace(blocks, epoch.state_for_runs(blocks.blocks, runs))
-    return t.select("symbol", "idx", "f_prime", "f", "f_prev", "r", "a", "b", "du_dr")
+    columns = ["f_prime", "f", "f_prev", "r", "a", "b", "du_dr"]
+    return epoch.trace(blocks, epoch.state_for_runs(blocks.blocks, runs), columns).drop("run_id")
 
 
 def recommend_intraday(spark: SparkSession, root: str, run_id: int = 2) -> DataFrame:

@@ -7,14 +7,18 @@ and select what they report.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quantrail.functions import model as M
 from quantrail.functions.clean import finite
 from quantrail.operators import epoch, scans
-from quantrail.operators.blocks import BlockedSeries, blocked
+from quantrail.operators.blocks import FEATURES, BlockedSeries, blocked
 from quantrail.plans.daily import daily_series
+from quantrail.session import materialize
 from quantrail.sources import params
 from quantrail.sources.params import RunSettings
 
@@ -34,65 +38,62 @@ def run_epoch_inputs(spark: SparkSession, root: str, run_ids: list[int]) -> tupl
     return blocks, epoch.state_for_runs(blocks.blocks, runs)
 
 
-def policy_epoch_inputs(spark: SparkSession, root: str) -> tuple[BlockedSeries, DataFrame]:
-    """Blocked daily series and a state from the latest stored weights per symbol."""
-    series = daily_series(spark, root)
-    policies = params.latest_policies(params.read_policy_params(spark, root))
-    blocks = blocked(series)
-    return blocks, epoch.state_from_policies(policies, SCORING_ONLY)
+def stored_policies(spark: SparkSession, root: str) -> DataFrame:
+    return params.latest_policies(params.read_policy_params(spark, root))
 
 
-def run_trace(spark: SparkSession, root: str, run_id: int = 1) -> DataFrame:
+def run_trace(spark: SparkSession, root: str, run_id: int, *columns: str) -> DataFrame:
+    """The chosen quantities of one epoch, per symbol and bar."""
     blocks, state = run_epoch_inputs(spark, root, [run_id])
-    return epoch.trace(blocks, state)
+    return epoch.trace(blocks, state, columns).select("symbol", "idx", *columns)
 
 
 def epoch_trace(spark: SparkSession, root: str, run_id: int = 1) -> DataFrame:
     """Signal, position, reward, moments and reward derivatives of every bar."""
-    return run_trace(spark, root, run_id).select(
-        "symbol", "idx", "f_prime", "f", "f_prev", "r", "a", "b", "a_prev", "b_prev", "du_dr", "dr_df",
-        "dr_df_prev",
+    return run_trace(
+        spark, root, run_id, "f_prime", "f", "f_prev", "r", "a", "b", "a_prev", "b_prev", "du_dr", "dr_df", "dr_df_prev"
     )
 
 
 def reward(spark: SparkSession, root: str, run_id: int = 1) -> DataFrame:
-    return run_trace(spark, root, run_id).select("symbol", "idx", "f", "f_prev", "r")
+    return run_trace(spark, root, run_id, "f", "f_prev", "r")
 
 
 def reward_moments(spark: SparkSession, root: str, run_id: int = 1) -> DataFrame:
-    return run_trace(spark, root, run_id).select("symbol", "idx", "r", "a", "b", "a_prev", "b_prev")
+    return run_trace(spark, root, run_id, "r", "a", "b", "a_prev", "b_prev")
 
 
 def utility_derivative(spark: SparkSession, root: str, run_id: int = 1) -> DataFrame:
-    return run_trace(spark, root, run_id).select("symbol", "idx", "v", "du_dr")
+    return run_trace(spark, root, run_id, "v", "du_dr")
 
 
 def differential_sharpe(spark: SparkSession, root: str, run_id: int = 1) -> DataFrame:
-    return run_trace(spark, root, run_id).select("symbol", "idx", "ds")
+    return run_trace(spark, root, run_id, "ds")
 
 
 def reward_partials(spark: SparkSession, root: str, run_id: int = 1) -> DataFrame:
-    return run_trace(spark, root, run_id).select("symbol", "idx", "dr_df", "dr_df_prev")
+    return run_trace(spark, root, run_id, "dr_df", "dr_df_prev")
 
 
 def position_jacobian(spark: SparkSession, root: str, run_id: int = 1) -> DataFrame:
-    return run_trace(spark, root, run_id).select("symbol", "idx", "d")
+    return run_trace(spark, root, run_id, "d")
 
 
 def gradient_terms(spark: SparkSession, root: str, run_id: int = 1) -> DataFrame:
-    return run_trace(spark, root, run_id).select("symbol", "idx", "term")
+    return run_trace(spark, root, run_id, "term")
 
 
 def cumulative_utility(spark: SparkSession, root: str, run_id: int = 1) -> DataFrame:
     """Running sum of the differential Sharpe ratio, NULLs skipped (0.0 before any)."""
-    ds = run_trace(spark, root, run_id).select("symbol", "idx", F.coalesce("ds", F.lit(0.0)).alias("ds0"))
+    trace = run_trace(spark, root, run_id, "ds").select("symbol", "idx", F.coalesce("ds", F.lit(0.0)).alias("ds0"))
+    ds = materialize(trace, "utility")
     return scans.prefix_sums(ds, ["symbol"], "idx", {"u_cum": "ds0"}).select("symbol", "idx", "u_cum")
 
 
 def align_series(spark: SparkSession, root: str, run_a: int = 1, run_b: int = 2) -> DataFrame:
     """Positions and rewards of two runs side by side, bar by bar."""
     blocks, state = run_epoch_inputs(spark, root, sorted({run_a, run_b}))
-    t = epoch.trace(blocks, state)
+    t = epoch.trace(blocks, state, ["f", "r"])
 
     def pick(col: str, run: int):
         return F.first(F.when(F.col("run_id") == F.lit(run), F.col(col)), ignorenulls=True)
@@ -155,7 +156,7 @@ def trade_decision(spark: SparkSession, root: str, run_id: int = 1) -> DataFrame
 
 def sharpe_ratio(spark: SparkSession, root: str, run_id: int = 1) -> DataFrame:
     """Mean reward over its population standard deviation, per symbol."""
-    t = run_trace(spark, root, run_id)
+    t = run_trace(spark, root, run_id, "r")
     stats = t.groupBy("symbol").agg(
         F.count("r").alias("n"), F.avg("r").alias("mean_r"), F.stddev_pop("r").alias("sd_r")
     )
@@ -164,26 +165,23 @@ def sharpe_ratio(spark: SparkSession, root: str, run_id: int = 1) -> DataFrame:
     return stats.select("symbol", "n", "mean_r", "sd_r", F.when(ok, ratio).alias("sharpe"))
 
 
-def policy_trace(spark: SparkSession, root: str) -> DataFrame:
-    blocks, state = policy_epoch_inputs(spark, root)
-    return epoch.trace(blocks, state)
-
-
 def linear_signal(spark: SparkSession, root: str) -> DataFrame:
     """The linear signal of every bar under each symbol's stored weights."""
-    return policy_trace(spark, root).select("symbol", "idx", "f_prime")
+    terms = [F.col("theta")[j] * F.col(c) for j, c in enumerate(FEATURES)]
+    scored = daily_series(spark, root).join(stored_policies(spark, root).select("symbol", "theta"), "symbol")
+    return scored.select("symbol", "idx", reduce(add, terms).alias("f_prime"))
 
 
 def position(spark: SparkSession, root: str) -> DataFrame:
     """Positions under each symbol's stored weights, seeded with its stored f0."""
-    return policy_trace(spark, root).select("symbol", "idx", "f", "f_prev")
+    state = epoch.state_from_policies(stored_policies(spark, root), SCORING_ONLY)
+    return epoch.trace(blocked(daily_series(spark, root)), state, ["f", "f_prev"]).select("symbol", "idx", "f", "f_prev")
 
 
 def score_given_weights(spark: SparkSession, root: str) -> DataFrame:
     """Latest position and decision per symbol under its stored weights."""
-    blocks, state = policy_epoch_inputs(spark, root)
-    totals = epoch.epoch_totals(blocks, state)
-    series = daily_series(spark, root)
+    series = materialize(daily_series(spark, root), "series")
+    totals = epoch.epoch_totals(blocked(series), epoch.state_from_policies(stored_policies(spark, root), SCORING_ONLY))
     last = series.groupBy("symbol").agg(F.max_by(F.struct("idx", "bar_date"), "idx").alias("l"))
     return totals.join(last, "symbol").select(
         "symbol", F.col("l.idx").alias("idx"), F.col("l.bar_date").alias("bar_date"),

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta, timezone
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quantrail.functions import model as M
-from quantrail.functions.clean import clean_symbol
+from quantrail.functions.clean import clean_symbol, finite
 from quantrail.operators import epoch, training
-from quantrail.operators.blocks import blocked
+from quantrail.operators.blocks import FEATURES, blocked
 from quantrail.plans.daily import build_feature_table, daily_series
-from quantrail.session import new_version, path_exists, root_tag, table_path
+from quantrail.session import materialize, new_version, path_exists, root_tag, table_path
 from quantrail.sources import daily, params
 from quantrail.sources.params import POLICY_COLUMNS
 
@@ -22,9 +25,11 @@ RECOMMEND_OUT = [
 ]
 
 
-def train_series(series: DataFrame, runs: list[params.RunSettings], state_dir: str | None = None) -> DataFrame:
+def train_series(
+    series: DataFrame, runs: list[params.RunSettings], state_dir: str | None = None, features: Sequence[str] = FEATURES
+) -> DataFrame:
     """Train every symbol of a feature series under each run; one row per (run_id, symbol)."""
-    blocks = blocked(series)
+    blocks = blocked(series, features=features)
     state = epoch.state_for_runs(blocks.blocks, runs)
     return training.with_divergence(training.train(blocks, state, state_dir))
 
@@ -78,7 +83,7 @@ def best_run_per_symbol(spark: SparkSession, root: str, tolerance: float = 1e-12
     """
     runs = params.load_runs(spark, root)
     series = daily_series(spark, root)
-    grid = recommend(train_series(series, runs), series)
+    grid = materialize(recommend(train_series(series, runs), series), "grid")
     ok = grid.where(~F.col("diverged") & F.col("sharpe_ema").isNotNull())
     best = ok.groupBy("symbol").agg(F.max("sharpe_ema").alias("_best"), F.count(F.lit(1)).alias("n_runs"))
     near = ok.join(best, "symbol").where(
@@ -89,44 +94,98 @@ def best_run_per_symbol(spark: SparkSession, root: str, tolerance: float = 1e-12
     ).select("symbol", "w.run_id", "w.sharpe_ema", "w.decision", "n_runs")
 
 
-def holdout_evaluation(spark: SparkSession, root: str, run_id: int = 2, fraction: float = 0.8) -> DataFrame:
-    """Train on the earlier part of each series; score the later part without updates."""
-    runs = params.load_runs(spark, root, [run_id])
-    series = daily_series(spark, root)
+def score_later_bars(
+    series: DataFrame, run: params.RunSettings, fraction: float = 0.8, features: Sequence[str] = FEATURES
+) -> DataFrame:
+    """Train on the earlier part of each series; score the later part without updates.
+
+    Series of fewer than ten bars are left out.  One row per symbol: the trained
+    ``theta``, both lengths and the rewards' sum, deviation and Sharpe ratio in the
+    later part, all NULL but the lengths when training diverged.
+    """
     n = series.groupBy("symbol").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 10)
-    split = F.floor(F.lit(float(fraction)) * F.col("_n"))
-    tagged = series.join(n, "symbol").withColumn("_cut", split.cast("long"))
-    train_part = tagged.where(F.col("idx") <= F.col("_cut")).select(*daily.SERIES_COLUMNS)
-    test_part = tagged.where(F.col("idx") > F.col("_cut")).select(
-        "symbol", (F.col("idx") - F.col("_cut")).alias("idx"), "close_open", "low", "high", "volume"
-    )
-    trained = train_series(train_part, runs)
-    run = runs[0]
+    cuts = n.select("symbol", "_n", F.floor(F.lit(float(fraction)) * F.col("_n")).cast("long").alias("_cut"))
+    tagged = series.join(cuts, "symbol")
+    train_part = tagged.where(F.col("idx") <= F.col("_cut"))
+    test_part = tagged.where(F.col("idx") > F.col("_cut")).withColumn("idx", F.col("idx") - F.col("_cut"))
+    trained = materialize(train_series(train_part, [run], features=features), "trained")
     test_state = trained.where(~F.col("diverged")).select(
         "run_id", "symbol", "theta", "f", "a", "b", "d",
         F.lit(run.delta).alias("delta"), F.lit(run.eta).alias("eta"), F.lit(run.rho).alias("rho"),
         F.lit(run.tie).alias("tie"), F.lit(0).alias("epochs"),
     )
-    test_blocks = blocked(test_part)
-    t = epoch.trace(test_blocks, test_state)
-    stats = t.groupBy("symbol").agg(
+    stats = epoch.trace(blocked(test_part, features=features), test_state, ["r"]).groupBy("symbol").agg(
         F.sum("r").alias("test_sum_r"), F.stddev_pop("r").alias("test_sd_r"), F.avg("r").alias("_mean")
     )
-    counts = tagged.groupBy("symbol").agg(
-        F.count(F.when(F.col("idx") <= F.col("_cut"), True)).alias("n_train"),
-        F.count(F.when(F.col("idx") > F.col("_cut"), True)).alias("n_test"),
-    )
     sharpe = F.try_divide(F.col("_mean"), F.col("test_sd_r"))
-    return (
-        counts.join(trained.select("symbol", "diverged"), "symbol")
-        .join(stats, "symbol", "left")
-        .select(
-            "symbol", "n_train", "n_test",
-            F.when(~F.col("diverged"), F.col("test_sum_r")).alias("test_sum_r"),
-            F.when(~F.col("diverged"), F.col("test_sd_r")).alias("test_sd_r"),
-            F.when(~F.col("diverged") & (F.col("test_sd_r") != 0), sharpe).alias("test_sharpe"),
-            "diverged",
+    return cuts.join(trained.select("symbol", "theta", "diverged"), "symbol").join(stats, "symbol", "left").select(
+        "symbol", "theta", F.col("_cut").alias("n_train"), (F.col("_n") - F.col("_cut")).alias("n_test"),
+        "test_sum_r", "test_sd_r", F.when(F.col("test_sd_r") != 0, sharpe).alias("test_sharpe"), "diverged",
+    )
+
+
+def holdout_evaluation(spark: SparkSession, root: str, run_id: int = 2, fraction: float = 0.8) -> DataFrame:
+    """Rewards on the later, unseen part of each daily series."""
+    run = params.load_runs(spark, root, [run_id])[0]
+    return score_later_bars(materialize(daily_series(spark, root), "series"), run, fraction).drop("theta")
+
+
+FEATURE_SETS = {
+    "base": ["close_open", "low", "high", "volume"],
+    "no_volume": ["close_open", "low", "high"],
+    "all": ["close_open", "open", "close", "low", "high", "volume"],
+}
+FEATURE_NAMES = ["open", "close", "close_open", "low", "high", "volume"]
+
+
+def scaled_by_earlier_bars(series: DataFrame, columns: Sequence[str], fraction: float) -> DataFrame:
+    """``series`` with columns divided by their largest size in the earlier part.
+
+    A column that is 0 throughout that part stays as it is.
+    """
+    n = series.groupBy("symbol").agg(F.count(F.lit(1)).alias("_n"))
+    counted = series.join(n, "symbol")
+    early = counted.where(F.col("idx") <= F.floor(F.lit(float(fraction)) * F.col("_n")))
+    sizes = early.groupBy("symbol").agg(*[F.max(F.abs(c)).alias(f"_{c}") for c in columns])
+    divided = {c: F.when(F.col(f"_{c}") == 0, F.col(c)).otherwise(F.col(c) / F.col(f"_{c}")) for c in columns}
+    return counted.join(sizes, "symbol").withColumns(divided).select(*series.columns)
+
+
+def compare_feature_sets(
+    spark: SparkSession, root: str, run_id: int = 5, feature_sets: Mapping[str, Sequence[str]] = FEATURE_SETS,
+    fraction: float = 0.8,
+) -> DataFrame:
+    """Train every symbol on each list of features and compare the unseen rewards.
+
+    Features are scaled to order one first, so that settings suit all symbols alike.
+    """
+    for name, features in feature_sets.items():
+        unknown = [f for f in features if f not in FEATURE_NAMES]
+        if unknown or not features or len(set(features)) < len(features):
+            problem = f"unknown features {unknown}" if unknown else "no or repeated features"
+            raise ValueError(f"feature set {name!r} has {problem}; choose from {FEATURE_NAMES}")
+    run = params.load_runs(spark, root, [run_id])[0]
+    series = daily_series(spark, root, keep=["open", "close"])
+    scaled = materialize(scaled_by_earlier_bars(materialize(series, "series"), FEATURE_NAMES, fraction), "scaled")
+    found = [
+        score_later_bars(scaled, run.with_features(features, FEATURES), fraction, features).select(
+            F.lit(name).alias("feature_set"), "symbol", "theta", "n_test", "test_sum_r", "test_sharpe", "diverged"
         )
+        for name, features in feature_sets.items()
+    ]
+    return reduce(DataFrame.unionByName, found)
+
+
+def train_shared_policy(spark: SparkSession, root: str, run_id: int = 5) -> DataFrame:
+    """One common policy for all symbols, each counting the same in every update."""
+    run = params.load_runs(spark, root, [run_id])[0]
+    series = materialize(daily_series(spark, root), "series")
+    usable = series.groupBy("symbol").agg(F.bool_and(reduce(and_, [finite(c) for c in FEATURES])).alias("ok")).where("ok")
+    scaled = scaled_by_earlier_bars(series.join(usable.select("symbol"), "symbol"), FEATURES, 1.0)
+    blocks = blocked(scaled)
+    state = training.train_shared(blocks, epoch.state_for_runs(blocks.blocks, [run]), run)
+    return state.select(
+        "symbol", "theta", "f", "a", "b", M.sharpe_ema("a", "b").alias("sharpe_ema"), M.decision("f").alias("decision")
     )
 
 

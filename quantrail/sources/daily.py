@@ -32,6 +32,11 @@ def read_daily_bars(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(DAILY_BARS).parquet(table(root, "daily_bars"))
 
 
+def wanted_tickers(symbols: Sequence[str]) -> list[str]:
+    """The chosen tickers in clean form, each once."""
+    return sorted({s.strip().upper() for s in symbols if s is not None and s.strip()})
+
+
 def read_bars_for_symbols(spark: SparkSession, root: str, symbols: Sequence[str]) -> DataFrame:
     """Rows of the bar dump for the given tickers, columns named by position.
 
@@ -41,7 +46,7 @@ def read_bars_for_symbols(spark: SparkSession, root: str, symbols: Sequence[str]
     columns, so non-matching rows never leave the scan operator.  Matching is
     on the trimmed, upper-cased ticker, so dirty spellings (``" qvxt"``) match.
     """
-    wanted = sorted({s.strip().upper() for s in symbols if s is not None and s.strip()})
+    wanted = wanted_tickers(symbols)
     raw = read_daily_bars(spark, root)
     if not wanted:
         return raw.limit(0).toDF(*POSITIONAL_NAMES)
@@ -95,8 +100,11 @@ def latest_per_day(valid: DataFrame) -> DataFrame:
     )
 
 
-def feature_series(bars: DataFrame, num_partitions: int | None = None) -> DataFrame:
-    """Number each symbol's days 1..N and derive ``[close-open, low, high, volume]``."""
+def feature_series(bars: DataFrame, num_partitions: int | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """Number each symbol's days 1..N and derive ``[close-open, low, high, volume]``.
+
+    Columns of ``bars`` named in ``keep`` stay beside the features.
+    """
     indexed = dense_index(bars, ["symbol"], ["bar_date"], num_partitions=num_partitions)
     return indexed.select(
         "symbol",
@@ -106,12 +114,13 @@ def feature_series(bars: DataFrame, num_partitions: int | None = None) -> DataFr
         "low",
         "high",
         F.col("volume").cast("double").alias("volume"),
+        *keep,
     )
 
 
-def daily_series(raw: DataFrame, num_partitions: int | None = None) -> DataFrame:
+def daily_series(raw: DataFrame, num_partitions: int | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """The daily feature series built from a raw bar dump."""
-    return feature_series(latest_per_day(valid_bars(raw)), num_partitions)
+    return feature_series(latest_per_day(valid_bars(raw)), num_partitions, keep)
 
 
 def write_sorted(df: DataFrame, path: str, keys: Sequence[str]) -> None:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,13 +76,22 @@ class RunSettings:
     theta0: tuple[float, ...]
 
     def __post_init__(self):
-        if len(self.theta0) != N_WEIGHTS or len(self.d0) != N_WEIGHTS:
-            raise ValueError(f"run {self.run_id}: theta0 and d0 must have {N_WEIGHTS} entries")
+        if len(self.theta0) != len(self.d0) or not self.theta0:
+            raise ValueError(f"run {self.run_id}: theta0 and d0 must have one entry per feature and one more")
         if any(v is None for v in (*self.theta0, *self.d0)):
             raise ValueError(f"run {self.run_id}: theta0 and d0 must not hold NULL entries")
         if self.tie not in ("zero", "positive"):
             raise ValueError(f"run {self.run_id}: tie must be 'zero' or 'positive'")
 
+    def with_features(self, features: Sequence[str], known: Sequence[str]) -> RunSettings:
+        """The same settings for other features; those not ``known`` start at 0."""
+
+        def pick(values: tuple[float, ...]) -> tuple[float, ...]:
+            by_name = dict(zip(known, values))
+            return (*(by_name.get(f, 0.0) for f in features), values[-1])
+
+        return replace(self, theta0=pick(self.theta0), d0=pick(self.d0))
+
     def literal(self):
         """The settings as one struct column of literals."""
         return F.struct(
@@ -115,6 +125,9 @@ def load_runs(spark: SparkSession, root: str, run_ids: list[int] | None = None)
         )
         for r in rows
     ]
+    for r in out:
+        if len(r.theta0) != N_WEIGHTS:
+            raise ValueError(f"run {r.run_id}: theta0 and d0 must have {N_WEIGHTS} entries")
     if run_ids is not None and len(out) != len(set(run_ids)):
         raise ValueError(f"run settings not found for run ids {sorted(set(run_ids))}")
     return out

@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from quantrail.operators import scans
+from quantrail.operators import affine, scans
 from quantrail.operators.indexing import dense_index
-from quantrail.operators.recurrence import entering_values
+from quantrail.operators.recurrence import entering_sums, entering_values
 
 
 def test_pairwise_rollup_of_one_to_seven(spark):
@@ -54,11 +54,13 @@ def test_decayed_sum_long_series_stays_finite(spark):
 
 def test_entering_values_nests_beyond_fanout(spark):
     rng = random.Random(5)
-    rows = [("K", p, rng.uniform(0.5, 1.5), rng.uniform(-1, 1), 0.7) for p in range(37)]
-    df = spark.createDataFrame(rows, "k string, p long, m double, x double, s double")
-    got = {r["p"]: r["y"] for r in entering_values(df, ["k"], "p", "m", ["x"], ["s"], ["y"], 37, fanout=2).collect()}
+    steps = [(rng.uniform(0.5, 1.5), rng.uniform(-1, 1)) for p in range(37)]
+    rows = [("K", p, affine.block_map(m, 1, [affine.scaled(x)]).tolist(), m, x) for p, (m, x) in enumerate(steps)]
+    df = spark.createDataFrame(rows, "k string, p long, map array<double>, m double, x double")
+    seeds = spark.createDataFrame([("K", [0.7])], "k string, values array<double>")
+    got = {r["p"]: r["values"][0] for r in entering_values(df.select("k", "p", "map"), ["k"], "p", seeds, 37, fanout=2).collect()}
     y = 0.7
-    for _, p, m, x, _ in rows:
+    for _, p, _, m, x in rows:
         assert abs(got[p] - y) < 1e-9
         y = m * y + x
 
@@ -86,3 +88,34 @@ def test_growing_sum_over_several_blocks_equals_the_plain_loop(spark):
         y = 1.5 * y + (i > 4900)
         want.append(y)
     assert np.allclose(got, want, rtol=1e-9)
+
+
+@pytest.mark.parametrize("decay,seed", [(1.19, 1e-10), (-1.19, 1e-10), (1e-3, 1e300), (7.0, -1e-300)])
+def test_sums_are_infinite_only_where_the_plain_loop_is(spark, decay, seed):
+    df = spark.range(1, 4301).select(F.lit("S").alias("symbol"), F.col("id").alias("idx"), F.lit(0.0).alias("v"))
+    got = [r["y"] for r in scans.decayed_sum(df, "symbol", "idx", "v", decay, seed, block_size=900).orderBy("idx").collect()]
+    y, want = seed, []
+    for _ in range(4300):
+        y = decay * y + 0.0
+        want.append(y)
+    assert np.allclose(got, want, rtol=1e-9, atol=0)
+    assert np.isfinite(got).tolist() == np.isfinite(want).tolist()
+
+
+def test_maps_of_blocks_compose_beyond_the_range_of_a_double():
+    values = np.r_[np.full(3000, 3.0), np.zeros(3000)]
+    first, then = (affine.block_map(1.3, 3000, [affine.last_value(1.3, v)]).tolist() for v in np.split(values, 2))
+    start = -3.0 / 0.3 * (1 + 1e-15)  # close to the value that such steps leave unchanged
+    stepwise = affine.apply(then, affine.apply(first, [start]))
+    assert affine.apply(affine.compose(first, then), [start]) == stepwise
+    assert affine.plain(affine.power(0.5, 3000)) == 0.0 and affine.power(0.5, 3000)[0] > 0
+    assert affine.plain(affine.times(affine.power(0.5, 3000), affine.power(2.0, 3001))) == 2.0
+
+
+def test_running_totals_nest_beyond_fanout(spark):
+    rng = random.Random(6)
+    totals = {k: [rng.randrange(100) for _ in range(n)] for k, n in (("A", 37), ("B", 1), ("C", 8))}
+    rows = [(k, p, v) for k, vs in totals.items() for p, v in enumerate(vs)]
+    df = spark.createDataFrame(rows, "k string, p long, v long")
+    got = {(r["k"], r["p"]): r["before"] for r in entering_sums(df, ["k"], "p", {"before": "v"}, 37, fanout=2).collect()}
+    assert got == {(k, p): sum(vs[:p]) for k, vs in totals.items() for p in range(len(vs))}
