@@ -108,8 +108,8 @@ def test_walk_forward_equals_the_plain_loop_and_resumes(spark, tmp_path):
     assert kept and all(p.stat().st_mtime_ns == before[p] for p in kept)
 
 
-def test_advice_backtest_of_given_bars(spark, odd):
-    days = backtest.advice_backtest(spark, odd).orderBy("bar_date").collect()
+def test_advice_backtest_of_given_bars(spark, sf001):
+    days = backtest.advice_backtest(spark, sf001).orderBy("bar_date").collect()
     growth = 1.0
     for r in days:
         growth *= 1 + r["day_return"]
