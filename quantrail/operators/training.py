@@ -63,7 +63,7 @@ def _open_attempt(spark: SparkSession, state_dir: str, tag: str) -> tuple[str, s
         number += 1
 
 
-def train(series: BlockedSeries, state: DataFrame, state_dir: str | None = None) -> DataFrame:
+def train(series: BlockedSeries, state: DataFrame, state_dir: str | None = None, until_bad: bool = False) -> DataFrame:
     """Train every (run_id, symbol) of ``state`` for its run's number of epochs.
 
     Returns ``run_id, symbol, theta, f, d, a, b`` after the last epoch, with
@@ -73,14 +73,15 @@ def train(series: BlockedSeries, state: DataFrame, state_dir: str | None = None)
 
     With a ``state_dir`` the state is stored after every epoch, and a run that
     was stopped goes on from there.  Changed series or settings, and runs that
-    were finished, start afresh.
+    were finished, start afresh.  With ``until_bad``, series of several blocks stop
+    at their first bad epoch.
     """
     if series.max_blocks <= 1 and state_dir is None:
         return _joined(series, state).mapInArrow(kernels.train_whole_series, kernels.TRAINED_SCHEMA)
-    return _train_blocked(series, state, state_dir)
+    return _train_blocked(series, state, state_dir, until_bad)
 
 
-def _train_blocked(series: BlockedSeries, state: DataFrame, state_dir: str | None) -> DataFrame:
+def _train_blocked(series: BlockedSeries, state: DataFrame, state_dir: str | None, until_bad: bool) -> DataFrame:
     spark = state.sparkSession
     max_epochs = state.agg(F.max("epochs")).collect()[0][0] or 0
     tracked = state.select(
@@ -100,7 +101,10 @@ def _train_blocked(series: BlockedSeries, state: DataFrame, state_dir: str | Non
         tracked.write.mode("overwrite").parquet(_epoch_path(state_dir, 0))
         tracked = spark.read.parquet(_epoch_path(state_dir, 0))
     for e in range(start, max_epochs):
-        active = tracked.where(F.col("epochs") > F.lit(e))
+        goes_on = F.col("epochs") > F.lit(e)
+        if until_bad:
+            goes_on = goes_on & F.col("first_bad_epoch").isNull()
+        active = tracked.where(goes_on)
         stepped = next_state(active.select(*STATE_COLUMNS), epoch_totals(series, active.select(*STATE_COLUMNS)))
         ok = state_is_finite()
         stepped = stepped.join(active.select(*RUN_KEYS, "first_bad_epoch", "max_abs_theta_r"), RUN_KEYS).select(
@@ -110,7 +114,7 @@ def _train_blocked(series: BlockedSeries, state: DataFrame, state_dir: str | Non
             F.when(ok, F.greatest(F.col("max_abs_theta_r"), F.abs(F.element_at("theta", -1))))
             .otherwise(F.col("max_abs_theta_r")).alias("max_abs_theta_r"),
         )
-        tracked = stepped.unionByName(tracked.where(F.col("epochs") <= F.lit(e)))
+        tracked = stepped.unionByName(tracked.where(~goes_on))
         tracked.write.mode("overwrite").parquet(_epoch_path(state_dir, e + 1))
         tracked = spark.read.parquet(_epoch_path(state_dir, e + 1))
     if finished:

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +17,8 @@ from quantrail.plans.daily import daily_series
 from quantrail.session import materialize, new_version, path_exists, root_tag
 from quantrail.sources import params
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 TRADE_COLUMNS = ["symbol", "bar_date", "version", "f_prev", "f", "r"]
 STATE = ["theta", "f", "a", "b", "d"]
 
@@ -93,3 +100,41 @@ def advice_backtest(spark: SparkSession, root: str, run_id: int = 2) -> DataFram
     # One row per day of the calendar is left, whatever the number of stocks.
     so_far = Window.orderBy("bar_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return days.withColumn("growth", F.product(1 + F.col("day_return")).over(so_far))
+
+
+def shift_test(symbol: pd.DataFrame) -> pd.DataFrame:
+    """Compare a symbol's profit with that of its positions shifted in time.
+
+    All circular shifts come from one Fourier transform.
+    """
+    ordered = symbol.sort_values("bar_date")
+    held, change = ordered["f_prev"].to_numpy(), ordered["close_open"].to_numpy()
+    n, profit = len(held), float(held @ change)
+    shifted = np.fft.irfft(np.conj(np.fft.rfft(held)) * np.fft.rfft(change), n)[1:]
+    margin = 1e-9 * np.abs(held).sum() * np.abs(change).max()
+    as_good = int((shifted >= profit - margin).sum())
+    return pd.DataFrame({"symbol": [symbol["symbol"].iloc[0]], "n": [n], "profit": [profit], "n_as_good": [as_good], "p_value": [(1 + as_good) / n]})
+
+
+def with_q_values(tests: DataFrame) -> DataFrame:
+    """``tests`` with the false discovery rate at which each would count as found.
+
+    There is one row per symbol, a list that one task can sort.
+    """
+    ranked = tests.select("*", F.count(F.lit(1)).over(Window.orderBy("p_value").rangeBetween(Window.unboundedPreceding, 0)).alias("_k"))
+    m = F.count(F.lit(1)).over(Window.partitionBy())
+    rates = ranked.withColumn("_rate", m * F.col("p_value") / F.col("_k"))
+    above = Window.orderBy(F.desc("p_value")).rangeBetween(Window.unboundedPreceding, 0)
+    return rates.withColumn("q_value", F.min("_rate").over(above)).drop("_k", "_rate")
+
+
+def advice_luck_test(spark: SparkSession, root: str, run_id: int = 2) -> DataFrame:
+    """Which symbols' backtested positions foresaw price changes better than luck."""
+    run = params.load_runs(spark, root, [run_id])[0]
+    series = materialize(daily_series(spark, root), "series")
+    trades = walk_forward(series, run, new_version(spark, "walk_forward", root_tag(root), f"run={run_id}"))
+    rows = trades.where("version >= 1").join(series.select("symbol", "bar_date", "close_open"), ["symbol", "bar_date"])
+    rows = rows.where(finite("f_prev") & finite("close_open")).select("symbol", "bar_date", "f_prev", "close_open")
+    # A group is one symbol's trading days, which the calendar bounds.
+    tests = rows.groupBy("symbol").applyInPandas(shift_test, "symbol string, n long, profit double, n_as_good long, p_value double")
+    return with_q_values(materialize(tests, "tests"))

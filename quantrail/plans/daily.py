@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quantrail.functions.clean import clean_symbol
 from quantrail.operators import scans
 from quantrail.session import new_version, root_tag
-from quantrail.sources import daily
+from quantrail.sources import daily, databases
 from quantrail.sources.daily import SERIES_COLUMNS
 
 
@@ -111,3 +111,13 @@ def series_length(spark: SparkSession, root: str) -> DataFrame:
         F.greatest(between - inside, F.lit(0)).cast("long").alias("missing_weekdays"),
         ((F.col("_lo") == 1) & (F.col("_hi") == F.col("n")) & (F.col("_nd") == F.col("n"))).alias("index_ok"),
     )
+
+
+def import_bar_databases(spark: SparkSession, folder: str) -> DataFrame:
+    """Load a folder of SQLite bar databases into a table of daily bars.
+
+    Each import is a complete new version, so repeating it never adds rows.
+    """
+    out = new_version(spark, "imported_bars", root_tag(folder))
+    databases.read_bar_databases(spark, folder).write.parquet(out)
+    return spark.read.parquet(out)

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quantrail.functions.clean import clean_symbol, seconds_between, symbol_ok, utc_date
-from quantrail.operators import epoch, scans
+from quantrail.operators import epoch, scans, training
 from quantrail.operators.blocks import blocked
 from quantrail.plans.training import RECOMMEND_OUT, recommend, train_series
-from quantrail.session import new_version, root_tag, table_path
-from quantrail.sources import intraday, params
+from quantrail.session import materialize, new_version, root_tag, table_path
+from quantrail.sources import daily, intraday, params
 
 
 def intraday_series(spark: SparkSession, root: str) -> DataFrame:
@@ -59,6 +59,41 @@ def recommend_intraday(spark: SparkSession, root: str, run_id: int = 2) -> DataF
     return spark.read.parquet(out)
 
 
+def intraday_divergence_report(spark: SparkSession, root: str) -> DataFrame:
+    """First epoch with a non-finite state, per run setting and intraday series."""
+    features = materialize(intraday.as_features(intraday_series(spark, root)), "features")
+    blocks = blocked(features)
+    state = epoch.state_for_runs(features, params.load_runs(spark, root))
+    trained = training.train(blocks, state, until_bad=True)
+    n = features.groupBy("symbol").agg(F.count(F.lit(1)).alias("n_bars"))
+    return trained.join(n, "symbol").select("run_id", "symbol", "n_bars", "first_bad_epoch")
+
+
+def with_missing_days(stored: DataFrame, bars: DataFrame) -> DataFrame:
+    """Stored daily bars, and days they lack resampled from intraday ``bars``."""
+    prices = ("open", "high", "low", "close", "volume")
+    days = bars.groupBy("symbol", utc_date("bar_ts").alias("bar_date")).agg(
+        F.min_by("open", "bar_ts").alias("open"), F.max("high").alias("high"), F.min("low").alias("low"),
+        F.max_by("close", "bar_ts").alias("close"), F.sum("volume").alias("volume"), F.count(F.lit(1)).alias("n_intraday"),
+    )
+    kept = stored.select("symbol", "bar_date", F.struct(*prices).alias("_stored"))
+    built = days.select("symbol", "bar_date", F.struct(*prices).alias("_built"), "n_intraday")
+    both = kept.join(built, ["symbol", "bar_date"], "full").withColumn("_bar", F.coalesce("_stored", "_built"))
+    return both.select(
+        "symbol", "bar_date", "_bar.*", F.when(F.col("_stored").isNotNull(), "daily").otherwise("intraday").alias("origin"),
+        F.coalesce("n_intraday", F.lit(0)).cast("long").alias("n_intraday"),
+    )
+
+
+def fill_bars_from_intraday(spark: SparkSession, root: str) -> DataFrame:
+    """Complete the daily bars with days found only in the intraday feed, and store them."""
+    stored = daily.latest_per_day(daily.valid_bars(daily.read_daily_bars(spark, root)))
+    out = new_version(spark, "completed_bars", root_tag(root))
+    filled = with_missing_days(stored, intraday.clean_bars(intraday.read_price_bars(spark, root)))
+    daily.write_sorted(filled, out, ["symbol", "bar_date"])
+    return spark.read.parquet(out)
+
+
 def _distinct_named(spark: SparkSession, root: str) -> DataFrame:
     bars = intraday.distinct_bars(intraday.read_price_bars(spark, root))
     sym = clean_symbol("symbol")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 from functools import reduce
 from operator import and_
 
@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quantrail.functions import model as M
-from quantrail.functions.clean import clean_symbol, finite
+from quantrail.functions.clean import MICROS_PER_DAY, clean_symbol, finite
 from quantrail.operators import epoch, training
 from quantrail.operators.blocks import FEATURES, blocked
 from quantrail.plans.daily import build_feature_table, daily_series
-from quantrail.session import materialize, new_version, path_exists, root_tag, table_path
+from quantrail.session import materialize, new_version, root_tag, table_path
 from quantrail.sources import daily, params
 from quantrail.sources.params import POLICY_COLUMNS
+from quantrail.store import CommittedTable
 
 STATE_OUT = ["symbol", "theta", "f", "d", "a", "b", "diverged"]
 RECOMMEND_OUT = [
@@ -202,42 +203,145 @@ def divergence_report(spark: SparkSession, root: str) -> DataFrame:
 def warm_start_train(spark: SparkSession, root: str, run_id: int = 2) -> DataFrame:
     """Continue training from each symbol's stored weights and seeds."""
     run = params.load_runs(spark, root, [run_id])[0]
-    series = daily_series(spark, root)
+    blocks = blocked(daily_series(spark, root))
     policies = params.latest_policies(params.read_policy_params(spark, root))
-    blocks = blocked(series)
     state = epoch.state_from_policies(policies, run).join(blocks.blocks.select("symbol").distinct(), "symbol")
     return training.with_divergence(training.train(blocks, state)).select(*STATE_OUT)
 
 
-def publish_policy_params(spark: SparkSession, root: str, run_id: int = 2) -> DataFrame:
-    """Append warm-started states as new policy versions; return the latest version per symbol.
+def policy_store(spark: SparkSession, root: str, name: str) -> CommittedTable:
+    """Versions of stored policies; a new store starts with the input's versions."""
+    table = CommittedTable(spark, table_path(spark, name, root_tag(root)), params.POLICY_DDL)
+    if table.record()["number"] < 0:
+        table.append(params.read_policy_params(spark, root))
+    return table
+
 
-    The version store lives in the work folder, one store per input folder:
-    it starts as a copy of the stored history, and every publish appends one
-    set of versions (old versions are never overwritten).  The append is one
-    Spark job whose files become visible only when it commits, so a failed
-    run adds nothing.  New ids are larger than every existing id, and
-    ``updated_at`` is the publish time, later than every stored version.
+def add_versions(table: CommittedTable, trained: DataFrame, after: datetime | None = None) -> None:
+    """Append trained states as one complete set of new versions.
+
+    Their ids are larger than all stored ones; their time is now, but later than
+    every stored version and than ``after``.
     """
-    store = table_path(spark, "policy_versions", root_tag(root))
-    if not path_exists(spark, store + "/_SUCCESS"):
-        params.read_policy_params(spark, root).write.mode("overwrite").parquet(store)
-    history = spark.read.schema(params.POLICY_PARAMS).parquet(store)
-    top = history.agg(F.max("param_id").alias("m"), F.max("updated_at").alias("t")).collect()[0]
-    base_id = int(top["m"] or 0)
-    now = datetime.now(timezone.utc)
-    if top["t"] is not None:
-        latest = top["t"] if top["t"].tzinfo else top["t"].replace(tzinfo=timezone.utc)
-        now = max(now, latest + timedelta(seconds=1))
-    trained = warm_start_train(spark, root, run_id).where(~F.col("diverged"))
-    versions = trained.select(
-        (F.lit(base_id + 1) + F.monotonically_increasing_id()).alias("param_id"),
+    top = table.read().agg(F.max("param_id").alias("id"), F.max("updated_at").alias("at")).first()
+    known = [t if t.tzinfo else t.replace(tzinfo=timezone.utc) for t in (top["at"], after) if t is not None]
+    now = max([datetime.now(timezone.utc), *[t + timedelta(seconds=1) for t in known]])
+    table.append(trained.select(
+        (F.lit(int(top["id"] or 0) + 1) + F.monotonically_increasing_id()).alias("param_id"),
         "symbol", "theta", F.col("f").alias("f0"), F.col("d").alias("d0"), F.col("a").alias("a0"),
         F.col("b").alias("b0"), F.lit(now).cast("timestamp").alias("updated_at"),
+    ))
+
+
+def publish_policy_params(spark: SparkSession, root: str, run_id: int = 2) -> DataFrame:
+    """Append warm-started states as new policy versions; return the latest version per symbol.
+
+    Old versions are never overwritten, and a run that fails adds none.
+    """
+    table = policy_store(spark, root, "policy_versions")
+    add_versions(table, warm_start_train(spark, root, run_id).where(~F.col("diverged")))
+    return params.latest_policies(table.read()).select(*POLICY_COLUMNS)
+
+
+def retrain_stale_policies(spark: SparkSession, root: str, run_id: int = 2) -> DataFrame:
+    """Nightly upkeep: train symbols with bars newer than their policy, and store the results.
+
+    A symbol goes on from its stored version, or starts afresh without one.  The next
+    run starts from the versions that this one stores; without new bars it adds none.
+    """
+    run = params.load_runs(spark, root, [run_id])[0]
+    table = policy_store(spark, root, "nightly_policies")
+    stored = materialize(params.latest_policies(table.read()), "policies")
+    series = materialize(daily_series(spark, root, keep=["scraped_at"]), "series")
+    is_new = F.col("updated_at").isNull() | (F.col("scraped_at") > F.col("updated_at"))
+    bars = series.join(stored.select("symbol", "updated_at"), "symbol", "left").groupBy("symbol").agg(F.count(F.when(is_new, True)).alias("n_new"))
+    news = materialize(bars, "news")
+    stale = news.where(F.col("n_new") > 0).select("symbol")
+    blocks = blocked(series.join(stale, "symbol"))
+    continued = epoch.state_from_policies(stored.join(stale, "symbol"), run)
+    started = epoch.state_for_runs(stale.join(stored, "symbol", "left_anti"), [run])
+    trained = materialize(training.with_divergence(training.train(blocks, continued.unionByName(started))), "trained")
+    usable = trained.where(~F.col("diverged"))
+    if not usable.isEmpty():
+        add_versions(table, usable, series.agg(F.max("scraped_at")).first()[0])
+    action = (
+        F.when(F.coalesce("n_new", F.lit(0)) == 0, "kept").when(F.col("diverged"), "failed")
+        .when(F.col("had"), "continued").otherwise("started")
+    )
+    every = news.join(stored.select("symbol", F.lit(True).alias("had")), "symbol", "full")
+    latest = params.latest_policies(table.read()).select("symbol", "theta", "f0", "d0", "a0", "b0")
+    return every.join(trained.select("symbol", "diverged"), "symbol", "left").join(latest, "symbol", "left").select(
+        "symbol", action.alias("action"), F.coalesce("n_new", F.lit(0)).cast("long").alias("n_new"), "theta", "f0", "d0", "a0", "b0"
+    )
+
+
+def policy_drift(spark: SparkSession, root: str, run_id: int = 2) -> DataFrame:
+    """How far each symbol's stored weights lie from freshly trained ones."""
+    stored = params.latest_policies(params.read_policy_params(spark, root)).select("symbol", "param_id", F.col("theta").alias("stored_theta"))
+    fresh = train_policy(spark, root, run_id).select("symbol", F.col("theta").alias("fresh_theta"), "diverged")
+    squares = F.zip_with("stored_theta", "fresh_theta", lambda s, t: (s - t) * (s - t))
+    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, x: total + x))
+    return fresh.join(stored, "symbol", "left").select("symbol", "param_id", "stored_theta", "fresh_theta", distance.alias("distance"), "diverged")
+
+
+def explain_advice(spark: SparkSession, root: str, run_id: int = 2) -> DataFrame:
+    """What each feature and the starting position contributed to a symbol's final position.
+
+    A position is a linear recurrence, so it is the sum of the same recurrence run for
+    one part at a time, with the weights that the last epoch starts from.
+    """
+    run = params.load_runs(spark, root, [run_id])[0]
+    blocks = blocked(materialize(daily_series(spark, root), "series"))
+    state = epoch.state_for_runs(blocks.blocks, [run])
+    before = materialize(training.train(blocks, state.withColumn("epochs", F.col("epochs") - 1)), "before")
+    last = before.join(state.select("symbol", "delta", "eta", "rho", "tie", F.lit(1).alias("epochs")), "symbol").select(*epoch.STATE_COLUMNS)
+    final = training.with_divergence(training.train(blocks, last)).where(~F.col("diverged")).select("symbol", M.decision("f").alias("decision"))
+    parts = [*FEATURES, "start"]
+    one = F.explode(F.sequence(F.lit(0), F.lit(len(FEATURES)))).alias("run_part")
+    alone = last.select(*[c for c in last.columns if c != "run_id"], one).select(
+        F.col("run_part").cast("long").alias("run_id"), "symbol",
+        F.transform("theta", lambda t, j: F.when((j == F.col("run_part")) | (j == len(FEATURES)), t).otherwise(0.0)).alias("theta"),
+        F.when(F.col("run_part") == len(FEATURES), F.col("f")).otherwise(0.0).alias("f"),
+        *[c for c in epoch.STATE_COLUMNS if c not in ("run_id", "symbol", "theta", "f")],
+    )
+    ends = materialize(epoch.epoch_totals(blocks, alone).select("run_id", "symbol", F.col("last.f_last").alias("y")), "parts")
+    largest = ends.groupBy("symbol").agg(F.max(F.abs("y")).alias("_largest"))
+    small = F.abs("y") < 1e-12 * F.col("_largest")
+    return ends.join(largest, "symbol").join(final, "symbol").select(
+        "symbol", F.element_at(F.array(*map(F.lit, parts)), (F.col("run_id") + 1).cast("int")).alias("part"),
+        F.when(small, 0.0).otherwise(F.col("y")).alias("contribution"), "decision",
+    )
+
+
+def replay_advice(spark: SparkSession, root: str, run_id: int = 2, cutoffs: Sequence[date] | None = None) -> DataFrame:
+    """The advice at past dates from the bars known then, beside that from today's bars.
+
+    By default the dates are the last days of the years in the series.  All dates are
+    trained in one job, each symbol's series once per date and state of knowledge.
+    """
+    run = params.load_runs(spark, root, [run_id])[0]
+    valid = materialize(daily.valid_bars(daily.read_daily_bars(spark, root)), "valid")
+    if cutoffs is None:
+        years = valid.select(F.year("bar_date").alias("y")).distinct().orderBy("y").collect()  # bounded by the calendar
+        cutoffs = [date(r["y"], 12, 31) for r in years]
+    dates = F.array(*[F.lit(c) for c in sorted(set(cutoffs))]).cast("array<date>")
+    known = F.unix_micros("scraped_at") < (F.unix_date("cutoff") + 1).cast("long") * MICROS_PER_DAY
+    seen = valid.select("*", F.explode(dates).alias("cutoff")).where(F.col("bar_date") <= F.col("cutoff"))
+    views = seen.select("*", F.explode(F.when(known, F.array(F.lit("then"), F.lit("now"))).otherwise(F.array(F.lit("now")))).alias("view"))
+    named = views.withColumn("symbol", F.concat_ws("|", "view", "cutoff", "symbol"))
+    bars = materialize(daily.latest_per_day(named), "replayed")
+    trained = train_series(materialize(daily.feature_series(bars), "series"), [run])
+    split = lambda i: F.split("symbol", r"\|", 3)[i]
+    key = [split(1).cast("date").alias("cutoff"), split(2).alias("ticker"), split(0).alias("view")]
+    view = lambda name, value: F.first(F.when(F.col("view") == name, value), ignorenulls=True)
+    days = bars.select(*key, "bar_date", "id").groupBy("cutoff", "ticker", "bar_date").agg(view("then", F.col("id")).alias("old"), view("now", F.col("id")).alias("new"))
+    counts = days.groupBy("cutoff", "ticker").agg(F.count(F.when(F.col("old").isNull(), True)).alias("n_late"), F.count(F.when(F.col("old") != F.col("new"), True)).alias("n_restated"))
+    advice = trained.select(*key, "f", M.decision("f").alias("decision")).groupBy("cutoff", "ticker").agg(
+        *[view(v, F.col(c)).alias(f"{v}_{c}") for c in ("f", "decision") for v in ("then", "now")]
+    )
+    return counts.join(advice, ["cutoff", "ticker"]).select(
+        "cutoff", F.col("ticker").alias("symbol"), "n_late", "n_restated", "then_f", "now_f", "then_decision", "now_decision"
     )
-    versions.write.mode("append").parquet(store)
-    stored = spark.read.schema(params.POLICY_PARAMS).parquet(store)
-    return params.latest_policies(stored).select(*POLICY_COLUMNS)
 
 
 def recommend_one_symbol(spark: SparkSession, root: str, symbol: str = "QVXT", run_id: int = 2) -> DataFrame:
@@ -245,7 +349,7 @@ def recommend_one_symbol(spark: SparkSession, root: str, symbol: str = "QVXT", r
     wanted = symbol.strip().upper()
     runs = params.load_runs(spark, root, [run_id])
     raw = daily.read_daily_bars(spark, root).where(clean_symbol("symbol") == F.lit(wanted))
-    series = daily.daily_series(raw, num_partitions=1)
+    series = materialize(daily.daily_series(raw), "series")
     rec = recommend(train_series(series, runs), series)
     msg = F.format_string("You should %s with F=%s and Sharpe_score=%s", F.col("decision"),
                           F.col("f").cast("string"), F.coalesce(F.col("sharpe_score").cast("string"), F.lit("NULL")))

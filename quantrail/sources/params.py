@@ -12,6 +12,9 @@ from quantrail.functions.clean import clean_symbol, symbol_ok
 from quantrail.sources.schemas import POLICY_PARAMS, RUN_PARAMS, table
 
 N_WEIGHTS = 5  # four feature weights and the recurrent weight on the previous position
+POLICY_DDL = (
+    "param_id long, symbol string, theta array<double>, f0 double, d0 array<double>, a0 double, b0 double, updated_at timestamp"
+)
 POLICY_COLUMNS = ["symbol", "param_id", "theta", "f0", "d0", "a0", "b0", "updated_at"]
 
 
