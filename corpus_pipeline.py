@@ -16,33 +16,48 @@ from quantrail.llm.columns import free_name
 from quantrail.session import materialize
 
 
+#: Bytes of words handed to a Python worker at once.
+BATCH_BYTES = 16_000_000
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that fail a fixed rule or a certified cutoff."""
-    name = free_name(docs, "measures")
-    measured = docs.withColumn(name, quality_rules.measure("text"))
-    known = materialize(measured.select("doc_id", "lang", name), "measures")
-    cutoffs = quality_rules.choose_cutoffs(known, spark.read.parquet(f"{sf_dir}/labels.parquet"), measures=name)
-    return quality_rules.judge(measured, cutoffs, measures=name).where("kept").select(docs.columns)
+    """Drop documents that fail a fixed rule or a certified cutoff.
+
+    A null text has no words and goes.  Rows with equal ids are judged each by its own
+    text.  An empty table stays empty.
+    """
+    rows = docs.select("doc_id", "lang", F.struct(*docs.columns).alias("doc"), quality_rules.measure("text").alias("measures"))
+    measured = materialize(rows, "measures")
+    cutoffs = quality_rules.choose_cutoffs(measured, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    return quality_rules.judge(measured, cutoffs).where("kept").select("doc.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
+    """Keep the document with the smallest id of each near-duplicate group.
+
+    Null and empty texts have no copies and stay, as do rows with a null id.  Rows with
+    equal ids stay or go together.
+    """
     groups = near_duplicates.group_duplicates(docs)
     gone = groups.where("doc_id != group").select("doc_id")
     return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain a test item of the benchmark."""
+    """Drop documents that contain a test item of the benchmark; null texts contain none."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return benchmark_leaks.find_leaks(docs, benchmark).where(F.size("leaks") == 0).select(docs.columns)
+    rows = docs.select("doc_id", "text", F.struct(*docs.columns).alias("doc"))
+    return benchmark_leaks.find_leaks(rows, benchmark).where(F.size("leaks") == 0).select("doc.*")
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data in texts by its kind and update their length."""
+    """Replace personal data in texts by its kind and update their length.
+
+    Null texts stay null, and every row stays.
+    """
     name = free_name(docs, "candidates")
-    found = docs.withColumn(name, personal_data.candidates("text"))
-    accepted = personal_data.accepted_shapes(materialize(found.select("doc_id", name), "candidates"), name)
+    found = materialize(docs.withColumn(name, personal_data.candidates("text")), "candidates")
+    accepted = personal_data.accepted_shapes(found, name)
     text = personal_data.redact("text", personal_data.all_spans(name, accepted))
     redacted = found.withColumn("text", text)
     if "n_chars" in docs.columns:
@@ -51,7 +66,9 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document, and whether they decode to its text."""
+    """Token ids of each document, and whether they decode to its text; a null text has none."""
+    # Texts are split in the JVM, and lists of words take several times their room.
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     encoded = docs.select("doc_id", "lang", "source", "text", byte_bpe.encode("text", ranks).alias("token_ids"))
     same = byte_bpe.decode("token_ids", ranks) == F.coalesce("text", F.lit("")).cast("binary")

@@ -10,17 +10,21 @@ Texts whose signatures agree in a whole band share a bucket.  Exact copies are
 one text from the start.  Each text is first compared, on the texts themselves,
 with the pivot that meets most other texts in buckets: among copies edited apart
 from one original that is the original, which all of them resemble.  Links become
-groups through connected components.  Buckets that still hold several groups go on
-with other pivots while each turn halves the pairs left between groups; then all
-pairs left are compared, so every pair of a bucket is linked or known not
-to matter.  A bucket of many copies thus costs a few comparisons per text instead
-of all pairs.  The bands are handled in portions: a later one only looks at
-buckets that hold several of the groups found so far, which spares large groups
-most of their bands.
+groups through connected components.
+
+Buckets that still hold several groups are crowded with texts that resemble each other
+too little, such as copies with many edits.  Most of their pairs are ruled out without
+a look: texts that are similar enough share one of their rarest shingles, those that
+come first when all shingles are ordered by how many texts have them.  Only pairs that
+do are compared.  The bands are handled in portions: a later one only looks at buckets
+that hold several of the groups found so far, which spares large groups most of their
+bands.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -28,6 +32,7 @@ from pyspark.sql import functions as F
 
 from quantrail.llm.columns import text_or_empty
 from quantrail.llm.components import connected_components
+from quantrail.llm.jaccard_join import COUNTERS, ROW, total_counts
 from quantrail.llm.word_hashes import RUN_BASES, hash_words, mix, run_hashes, slices, split_words
 from quantrail.session import materialize
 
@@ -40,8 +45,9 @@ BANDS, ROWS = 28, 6
 #: Bands handled together.
 PORTION = 14
 
-#: Texts of a bucket dealt to one task when all pairs left are formed.
-CELL = 500
+#: The share of a text's shingles that a similar one may lack.  If similarity is 0.8
+#: and both have equal frequencies, it is 1/9; the rest allows for texts of other length.
+LACKING = 0.125
 
 #: Bytes of text handled together; it bounds a task's memory.
 SLICE_BYTES = 400_000
@@ -167,13 +173,9 @@ def merged_groups(buckets: DataFrame, texts: DataFrame, threshold: float, tested
     ``buckets`` holds ``bucket, first, group, met``, the last being how many texts
     ``first`` meets in its buckets; pairs in ``tested`` are not compared again.
     """
-    grouped, size = buckets.withColumn("before", F.col("group")), buckets.count()
-    turn, before = 0, float("inf")
-    while left := pairs_left(grouped):
-        # Pivots pay as long as a turn spares half of the comparisons left.
-        last = left <= size or left > before / 2
-        before = left
-        pairs = all_pairs(grouped) if last else pivot_pairs(grouped, turn)
+    grouped = buckets.withColumn("before", F.col("group"))
+    for find in (pivot_pairs, lambda g: rare_pairs(g, texts)):
+        pairs = find(grouped)
         if tested is not None:
             pairs = pairs.join(tested.select("a", "b"), ["a", "b"], "left_anti")
         compared = compare_pairs(pairs, texts)
@@ -184,26 +186,12 @@ def merged_groups(buckets: DataFrame, texts: DataFrame, threshold: float, tested
             merged = connected_components(links, "group_a", "group_b")
             named = grouped.join(merged, F.col("group") == F.col("node"), "left")
             grouped = materialize(named.select("bucket", "first", "before", "met", F.coalesce("component", "group").alias("group")), "groups")
-        if last:
-            break
-        turn += 1
     return grouped.where("before != group").select(F.col("before").alias("group"), F.col("group").alias("merged")).distinct(), tested
 
 
-def pairs_left(grouped: DataFrame) -> int:
-    """How many pairs of texts share a bucket but no group, counted per bucket."""
-    sizes = grouped.groupBy("bucket", "group").agg(F.count(F.lit(1)).cast("double").alias("n"))
-    pairs = sizes.groupBy("bucket").agg(((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs"))
-    return int(pairs.agg(F.sum("pairs")).first()[0] or 0)
-
-
-def pivot_pairs(grouped: DataFrame, turn: int) -> DataFrame:
-    """Pairs of a text and a pivot of its buckets that are in different groups.
-
-    In turn 0 each text has one pivot, the one that meets most texts; later it has
-    one per bucket, chosen at random.
-    """
-    order = F.struct(-F.col("met"), F.xxhash64("first")) if turn == 0 else F.struct(F.xxhash64("first", "bucket", F.lit(turn)))
+def pivot_pairs(grouped: DataFrame) -> DataFrame:
+    """Each text and the pivot of its buckets that meets most texts, if in another group."""
+    order = F.struct(-F.col("met"), F.xxhash64("first"))
     own = F.struct("first", "group")
     pivots = (
         grouped.groupBy("bucket")
@@ -211,23 +199,60 @@ def pivot_pairs(grouped: DataFrame, turn: int) -> DataFrame:
         .where("low < high")
     )
     pairs = grouped.join(pivots.drop("low", "high"), "bucket").where("group != pivot.group").select(own.alias("own"), "pivot", "order")
-    if turn == 0:
-        pairs = pairs.groupBy("own").agg(F.min_by("pivot", "order").alias("pivot"))
-    return ordered_pairs(pairs, "own", "pivot")
+    return ordered_pairs(pairs.groupBy("own").agg(F.min_by("pivot", "order").alias("pivot")), "own", "pivot")
+
 
+def rare_pairs(grouped: DataFrame, texts: DataFrame) -> DataFrame:
+    """All pairs of texts in crowded buckets that share a rare shingle but no group."""
+    crowded = grouped.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    members = grouped.join(crowded.select("bucket"), "bucket").select("first", "group").distinct()
+    open_texts = materialize(texts.join(members, F.col("id") == F.col("first")).select("first", "group", "text"), "open")
+    counts = total_counts(open_texts.select("text").mapInArrow(count_shingles, "slot long, counts array<long>"))
+    lists = open_texts.select(F.struct("first", "group").alias("own"), F.explode(rarest_shingles(F.col("text"), counts)).alias("shingle"))
+    lists = materialize(lists, "rare")
+    shared = lists.groupBy("shingle").agg(F.min("own.group").alias("low"), F.max("own.group").alias("high")).where("low < high")
+    met = lists.join(shared.select("shingle"), "shingle")
+    return ordered_pairs(met.join(met.withColumnRenamed("own", "other"), "shingle").where("own.group < other.group"), "own", "other")
+
+
+def slots_of(shingle: np.ndarray) -> np.ndarray:
+    return (mix(shingle) % np.uint64(COUNTERS)).astype(np.int64)
+
+
+def count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many texts have each shingle, in a table of fixed size."""
+    counts = np.zeros(COUNTERS, np.int64)
+    for batch in batches:
+        for part in slices(batch.column("text"), SLICE_BYTES):
+            words, offsets = split_words(part)
+            counts += np.bincount(slots_of(shingles(hash_words(words), offsets)[1]), minlength=COUNTERS)
+    if counts.any():
+        n = COUNTERS // ROW
+        lists = pa.ListArray.from_arrays(pa.array(np.arange(n + 1) * ROW, pa.int32()), pa.array(counts))
+        yield pa.RecordBatch.from_pydict({"slot": pa.array(np.arange(n)), "counts": lists})
 
-def all_pairs(grouped: DataFrame) -> DataFrame:
-    """All pairs of texts that share a bucket but no group.
 
-    The texts outside a bucket's largest group meet all its texts, which are dealt
-    to several tasks if they are many.
+def rarest_shingles(text: Column, counts: np.ndarray) -> Column:
+    """The shingles of each text that come first by their counts, up to ``LACKING``.
+
+    If two similar texts' first common shingle came later, one would lack too much.
     """
-    sizes = grouped.groupBy("bucket", "group").agg(F.count(F.lit(1)).alias("n"))
-    mixed = sizes.groupBy("bucket").agg(F.max_by("group", "n").alias("largest"), F.ceil(F.sum("n") / CELL).alias("cells"), F.count(F.lit(1)).alias("groups"))
-    members = grouped.join(mixed.where("groups > 1"), "bucket").withColumn("own", F.struct("first", "group"))
-    every = members.select("bucket", F.pmod(F.xxhash64("first"), F.col("cells")).alias("cell"), F.col("own").alias("other"))
-    outside = members.where("group != largest").select("bucket", F.explode(F.sequence(F.lit(0).cast("long"), F.col("cells") - 1)).alias("cell"), "own")
-    return ordered_pairs(outside.join(every, ["bucket", "cell"]).where("own.group != other.group"), "own", "other")
+
+    @F.arrow_udf("array<bigint>")
+    def find(texts: pa.Array) -> pa.Array:
+        rows = []
+        for part in slices(texts, SLICE_BYTES):
+            words, offsets = split_words(part)
+            owner, shingle, weight = shingles(hash_words(words), offsets)
+            order = np.lexsort((shingle, counts[slots_of(shingle)], owner))
+            owner, shingle, weight = owner[order], shingle[order].view(np.int64), weight[order]
+            ends = np.cumsum(np.bincount(owner, minlength=len(part)))
+            for start, end in zip([0, *ends[:-1].tolist()], ends.tolist()):
+                before = np.cumsum(weight[start:end]) - weight[start:end]
+                rows.append(shingle[start:end][before <= LACKING * weight[start:end].sum()])
+        return pa.array(rows, pa.list_(pa.int64()))
+
+    return find(text)
 
 
 def ordered_pairs(pairs: DataFrame, one: str, other: str) -> DataFrame:
