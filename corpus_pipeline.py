@@ -70,9 +70,11 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     # Texts are split in the JVM, and lists of words take several times their room.
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    encoded = docs.select("doc_id", "lang", "source", "text", byte_bpe.encode("text", ranks).alias("token_ids"))
-    same = byte_bpe.decode("token_ids", ranks) == F.coalesce("text", F.lit("")).cast("binary")
-    return encoded.select("doc_id", "lang", "source", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), same.alias("round_trip"))
+    encoded = docs.select("doc_id", "lang", "source", "text", byte_bpe.round_trip("text", ranks).alias("tokens"))
+    same = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256) == F.col("tokens.decoded_sha256")
+    return encoded.select(
+        "doc_id", "lang", "source", F.col("tokens.ids").alias("token_ids"), F.size("tokens.ids").cast("long").alias("n_tokens"), same.alias("round_trip")
+    )
 
 
 STAGES = [

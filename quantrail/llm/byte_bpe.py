@@ -14,7 +14,9 @@ tokens), so executors need no file of their own.
 from __future__ import annotations
 
 import base64
+import hashlib
 import heapq
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -208,20 +210,34 @@ def encode(text: str | Column, ranks: bytes, pattern: str = SPLIT_PATTERN) -> Co
     return ids_of(F.regexp_extract_all(text_or_empty(text), F.lit(pattern), F.lit(0)))
 
 
+def joined_tokens(merges: Merges, ids: pa.Array) -> Iterator[bytes]:
+    """The bytes that each row's ids stand for."""
+    offsets, flat = ids.offsets.to_numpy(), ids.values
+    for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
+        yield b"".join(map(merges.tokens.__getitem__, flat[a:b].to_numpy().tolist()))
+
+
 def decode(ids: str | Column, ranks: bytes) -> Column:
     """The bytes that each array of token ids stands for; null ids give none."""
 
     @F.arrow_udf("binary")
     def bytes_of(ids: pa.Array) -> pa.Array:
-        tokens = merges_of(ranks).tokens
-        offsets, flat = ids.offsets.to_numpy(), ids.values
-        return pa.array(
-            (
-                b"".join(map(tokens.__getitem__, flat[a:b].to_numpy().tolist()))
-                for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())
-            ),
-            pa.binary(),
-        )
+        return pa.array(joined_tokens(merges_of(ranks), ids), pa.binary())
 
     ids = F.col(ids) if isinstance(ids, str) else ids
     return bytes_of(F.coalesce(ids, F.array().cast("array<int>")))
+
+
+def round_trip(text: str | Column, ranks: bytes, pattern: str = SPLIT_PATTERN) -> Column:
+    """A struct of each text's token ids and the SHA-256 of the bytes they decode to.
+
+    Both ways in one worker take half the memory of ``encode`` followed by ``decode``.
+    """
+
+    @F.arrow_udf("struct<ids:array<int>,decoded_sha256:string>")
+    def there_and_back(words: pa.Array) -> pa.Array:
+        ids = encode_words(merges_of(ranks), words)
+        digests = pa.array((hashlib.sha256(b).hexdigest() for b in joined_tokens(merges_of(ranks), ids)), pa.string())
+        return pa.StructArray.from_arrays([ids, digests], names=["ids", "decoded_sha256"])
+
+    return there_and_back(F.regexp_extract_all(text_or_empty(text), F.lit(pattern), F.lit(0)))

@@ -203,16 +203,17 @@ def pivot_pairs(grouped: DataFrame) -> DataFrame:
 
 
 def rare_pairs(grouped: DataFrame, texts: DataFrame) -> DataFrame:
-    """All pairs of texts in crowded buckets that share a rare shingle but no group."""
+    """All pairs of texts that share a crowded bucket and a rare shingle but no group."""
     crowded = grouped.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    members = grouped.join(crowded.select("bucket"), "bucket").select("first", "group").distinct()
-    open_texts = materialize(texts.join(members, F.col("id") == F.col("first")).select("first", "group", "text"), "open")
+    members = grouped.join(crowded.select("bucket"), "bucket").groupBy("first", "group").agg(F.collect_set("bucket").alias("buckets"))
+    open_texts = materialize(texts.join(members, F.col("id") == F.col("first")).select("first", "group", "buckets", "text"), "open")
     counts = total_counts(open_texts.select("text").mapInArrow(count_shingles, "slot long, counts array<long>"))
-    lists = open_texts.select(F.struct("first", "group").alias("own"), F.explode(rarest_shingles(F.col("text"), counts)).alias("shingle"))
+    lists = open_texts.select(F.struct("first", "group", "buckets").alias("own"), F.explode(rarest_shingles(F.col("text"), counts)).alias("shingle"))
     lists = materialize(lists, "rare")
     shared = lists.groupBy("shingle").agg(F.min("own.group").alias("low"), F.max("own.group").alias("high")).where("low < high")
     met = lists.join(shared.select("shingle"), "shingle")
-    return ordered_pairs(met.join(met.withColumnRenamed("own", "other"), "shingle").where("own.group < other.group"), "own", "other")
+    together = F.expr("own.group < other.group AND arrays_overlap(own.buckets, other.buckets)")
+    return ordered_pairs(met.join(met.withColumnRenamed("own", "other"), "shingle").where(together), "own", "other")
 
 
 def slots_of(shingle: np.ndarray) -> np.ndarray:
