@@ -16,8 +16,14 @@ from quantrail.llm.columns import free_name
 from quantrail.session import materialize
 
 
-#: Bytes of words handed to a Python worker at once.
-BATCH_BYTES = 16_000_000
+#: Bytes of text handed to a Python worker at once.  Workers live on from stage to
+#: stage and keep much of the memory of their largest batch.
+BATCH_BYTES = 4_000_000
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Limit batches by bytes for the rest of the session, not by rows alone."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,6 +44,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     Null and empty texts have no copies and stay, as do rows with a null id.  Rows with
     equal ids stay or go together.
     """
+    bound_batches(spark)
     groups = near_duplicates.group_duplicates(docs)
     gone = groups.where("doc_id != group").select("doc_id")
     return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
@@ -45,6 +52,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a test item of the benchmark; null texts contain none."""
+    bound_batches(spark)
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     rows = docs.select("doc_id", "text", F.struct(*docs.columns).alias("doc"))
     return benchmark_leaks.find_leaks(rows, benchmark).where(F.size("leaks") == 0).select("doc.*")
@@ -67,8 +75,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its text; a null text has none."""
-    # Texts are split in the JVM, and lists of words take several times their room.
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    bound_batches(spark)
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     encoded = docs.select("doc_id", "lang", "source", "text", byte_bpe.round_trip("text", ranks).alias("tokens"))
     same = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256) == F.col("tokens.decoded_sha256")
