@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from quantrail.session import materialize
 
 
+def summary(links: DataFrame) -> Row:
+    """The number of links and the sum of their hashes; a pass that changes neither is the last."""
+    return links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+
+
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """``node, component`` for every node with an edge to another node.
 
@@ -20,17 +25,16 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """
     ends = edges.select(F.greatest(left, right).alias("u"), F.least(left, right).alias("v"))
     links = materialize(ends.where((F.col(left) != F.col(right))).distinct(), "links")
-    state = None
-    while True:
+    state = summary(links)
+    while state[0]:
         both = links.union(links.select("v", "u"))
         smallest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
         larger = both.join(smallest, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         lowest = larger.groupBy("u").agg(F.min("v").alias("m"))
         smaller = larger.join(lowest, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         links = materialize(smaller.union(lowest).distinct(), "links")
-        now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == state or now[0] == 0:
+        before, state = state, summary(links)
+        if state == before:
             break
-        state = now
     roots = links.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     return links.select(F.col("u").alias("node"), F.col("v").alias("component")).union(roots)

@@ -113,8 +113,10 @@ def add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def total_counts(parts: DataFrame) -> np.ndarray:
     """The counts of all texts.  The table has a fixed size, so the driver can hold it."""
     counts = np.zeros(COUNTERS, np.int64)
-    for row in parts.repartition("slot").mapInArrow(add_counts, "slot long, counts array<long>").toLocalIterator():
-        counts[row.slot * ROW : (row.slot + 1) * ROW] = row.counts
+    # One job for all rows; an iterator would start one for each partition.
+    rows = parts.repartition("slot").mapInArrow(add_counts, "slot long, counts array<long>").toArrow()
+    for slot, row in zip(rows["slot"].to_pylist(), rows["counts"]):
+        counts[slot * ROW : (slot + 1) * ROW] = row.values.to_numpy()
     return np.minimum(counts, np.iinfo(np.int32).max).astype(np.int32)
 
 
