@@ -113,32 +113,44 @@ def judge(pages: DataFrame, rules: list[Rule], url: str = "url", html: str = "ht
     """One row per page: the ``keep`` columns, ``host, path, rule, verdict``.
 
     ``rule`` is the fitting rule's host and path, null if none fits; the verdict
-    is then that of the aliases, and ``allow`` without any.  A null URL, or one
-    without ``://``, has an empty host and path, no rule and no alias.
+    is then that of the aliases, and ``allow`` without any.  Aliases include
+    addresses that pages redirect to or name as canonical, whether or not they are
+    pages of the table.  A null URL, or one without ``://``, has an empty host and
+    path, no rule and no alias.  Repeated rows are judged alike, each once.  A
+    ``keep`` column with the name of a result column is left out.
     """
     address = text_or_empty(url)
+    kept = [c for c in keep if c.lower() not in ("host", "path", "rule", "verdict")]
+
+    def described(target: Column) -> Column:
+        return F.struct(canonical(target).alias("key"), rule_for(host_of(target), path_of(target), rules)["action"].alias("action"))
+
     judged = materialize(
         pages.select(
-            *keep,
+            F.struct(*kept).alias("_kept") if kept else F.lit(None).alias("_kept"),
             host_of(address).alias("host"),
             path_of(address).alias("path"),
             rule_for(host_of(address), path_of(address), rules).alias("_rule"),
             F.when(F.contains(address, F.lit("://")), canonical(address)).alias("_key"),
-            F.transform(alias_targets(address, F.col(html)), canonical).alias("_targets"),
+            F.transform(alias_targets(address, F.col(html)), described).alias("_targets"),
         ),
         "urls",
     )
     edges = judged.select("_key", F.explode("_targets").alias("_target"))
-    aliases = connected_components(edges, "_key", "_target")
+    aliases = materialize(connected_components(edges.select("_key", "_target.key"), "_key", "key"), "aliases")
     named = judged.join(aliases, judged["_key"] == aliases["node"], "left").withColumn("_group", F.coalesce("component", "_key"))
+    targets = edges.join(aliases, F.col("_target.key") == F.col("node"), "left")
+    actions = named.select("_group", F.col("_rule.action").alias("_action")).union(
+        targets.select(F.coalesce("component", "_target.key"), "_target.action")
+    )
     decided = (
-        named.where(F.col("_rule").isNotNull())
+        actions.where(F.col("_action").isNotNull())
         .groupBy(F.col("_group").alias("_decided"))
-        .agg(F.min("_rule.action").alias("_action"))  # "allow" sorts before "block"
+        .agg(F.min("_action").alias("_action"))  # "allow" sorts before "block"
     )
     own = F.col("_rule.action")
     return named.join(decided, F.when(own.isNull(), F.col("_group")) == F.col("_decided"), "left").select(
-        *keep,
+        *[F.col("_kept")[c].alias(c) for c in kept],
         "host",
         "path",
         F.concat("_rule.host", "_rule.path").alias("rule"),
