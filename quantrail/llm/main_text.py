@@ -1,11 +1,12 @@
 """The main text of web pages by line-block distribution.
 
 A page is cut into lines, one per block element, and its markup is dropped.
-Lines in menus, forms, adverts and the like have no length, nor have lines
-outside a marked-up article where a page has one, or lines made of links where it
-has none.  The lengths are summed over sliding windows of lines.  The sum surges where the
-article begins and dives to zero where it ends; the text between such points is
-the main text.  An article interrupted by longer boilerplate has several.
+Lines in menus, forms, adverts and the like have no length, nor have lines made of
+links outside a marked-up article.  The lengths are summed over sliding windows of
+lines.  The sum surges where the article begins and dives to zero where it ends; the
+text between such points is the main text.  An article interrupted by longer
+boilerplate has several.  Where a page marks up an article, lines around it count only
+if their text outweighs it by far, and so does text inside forms.
 """
 
 from __future__ import annotations
@@ -25,6 +26,10 @@ WINDOW = 3
 #: Characters in a window that mark a surge, unless the page has no such window.
 SURGE = 80
 
+#: How many times longer the text around an article, or inside a form, must be to count
+#: as the main text: the article is then a teaser, or the form wraps the whole page.
+OUTWEIGHS = 3
+
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(?P<close>/?)(?P<name>[a-zA-Z][^\s/>]*+)"
     r"(?P<attributes>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>",
@@ -52,7 +57,7 @@ MARKS = re.compile(
     r"(?:^|[\s_-])(?:ad|ads|adverts?|advertisement|advertising|sponsor(?:ed)?|promo(?:tion)?|banner|cookies?|consent|gdpr"
     r"|notice|alert|popup|modal|overlay|newsletter|subscribe|sidebar|menu|nav|navbar|navigation|breadcrumbs?|masthead"
     r"|header|footer|contentinfo|complementary|comments?|commentlist|disqus|replies|respond|share|sharing|social"
-    r"|related|recommended|widget|login|signup|search)(?=$|[\s_-])",
+    r"|related(?!-work)|recommended|widget|login|signup|search)(?=$|[\s_-])",
     re.I,
 )
 COMMENTS = re.compile(r"(?:^|[\s_-])(?:comments?|replies|reply)(?=$|[\s_-])", re.I)
@@ -78,10 +83,11 @@ def is_boilerplate(name: str, attributes: str, in_article: bool) -> bool:
     return any(marks.search(value) for value in named)
 
 
-def lines_of(page: str) -> tuple[list[tuple[str, int]], bool]:
-    """The lines of a page with their lengths, and whether it has an article.
+def lines_of(page: str, forms: bool = False) -> list[tuple[str, int, bool]]:
+    """The lines of a page with their lengths, and whether each is in an article.
 
-    A line's length is 0 if it cannot belong to the main text.
+    A line's length is 0 if it cannot belong to the main text.  ``forms`` says
+    whether text inside forms can.
     """
     lines: list[tuple[str, int, bool]] = []
     parts: list[str] = []
@@ -90,13 +96,13 @@ def lines_of(page: str) -> tuple[list[tuple[str, int]], bool]:
     linked = 0
     #: Whether inside a link, and whether that link is closed anywhere.
     in_link = closed = False
-    any_article = False
 
     def end_line() -> None:
         nonlocal linked, in_link
         text = " ".join("".join(parts).split())
-        _, skipped, article = opened[-1]
-        lines.append((text, 0 if skipped or not article and 2 * linked > len(text) else len(text), article))
+        name, skipped, article = opened[-1]
+        menu = 2 * linked > len(text) and not article and name != "h1"
+        lines.append((text, 0 if skipped or menu else len(text), article))
         parts.clear()
         linked = 0
         # A link that is never closed ends with its line.
@@ -143,27 +149,24 @@ def lines_of(page: str) -> tuple[list[tuple[str, int]], bool]:
         if name in UNCLOSED and opened[-1][0] == name or name in BLOCKS and opened[-1][0] == "p":
             opened.pop()
         _, skipped, article = opened[-1]
-        marked = is_boilerplate(name, m["attributes"], article)
+        marked = not (forms and name == "form") and is_boilerplate(name, m["attributes"], article)
         if opened[-1][0] == "header" and name not in HEADINGS and article:
             marked = True
         if name in BLOCKS or marked:
             article = article or name in ("article", "main") and not skipped and not marked
-            any_article |= article
             opened.append((name, skipped or marked, article))
     # A page cut off inside a tag has no text there.
     rest = page[at:]
     add(rest[: cut.start()] if (cut := re.search(r"<[/!?a-zA-Z]", rest)) else rest)
     end_line()
-    return [(text, n if article or not any_article else 0) for text, n, article in lines], any_article
+    return [x for x in lines if x[0]]
 
 
-def main_text(page: str) -> str:
-    """The main text of one page, its blocks joined by line feeds."""
-    lines, has_article = lines_of(page)
-    lines = [x for x in lines if x[0] or x[1]]
+def dense_text(lines: list[tuple[str, int]], surge: int) -> str:
+    """The lines between surge and dive points, joined by line feeds."""
     lengths = [n for _, n in lines]
     sums = [sum(lengths[max(0, i - WINDOW + 1) : i + 1]) for i in range(len(lines))]
-    surge = 1 if has_article else min(SURGE, max(sums, default=0))
+    surge = min(surge, max(sums, default=0))
     kept: list[str] = []
     begin = 0
     for i in range(len(lines) + 1):
@@ -175,6 +178,25 @@ def main_text(page: str) -> str:
     return "\n".join(kept)
 
 
+def text_of(lines: list[tuple[str, int, bool]]) -> str:
+    """The text of the marked-up articles, or of the whole page if that outweighs them."""
+    whole = dense_text([(text, n) for text, n, _ in lines], SURGE)
+    if not any(article for *_, article in lines):
+        return whole
+    articles = dense_text([(text, n if article else 0) for text, n, article in lines], 1)
+    return whole if len(whole) > OUTWEIGHS * len(articles) else articles
+
+
+def main_text(page: str) -> str:
+    """The main text of one page, its blocks joined by line feeds."""
+    text = text_of(lines_of(page))
+    if re.search(r"<form\b", page, re.I):
+        with_forms = text_of(lines_of(page, forms=True))
+        if len(with_forms) > OUTWEIGHS * len(text):
+            return with_forms
+    return text
+
+
 def extract(page: str | Column) -> Column:
     """The main text of each html page; empty for a null page or one without.
 
