@@ -48,6 +48,9 @@ WIDE = {
     "phone": r"(?<![0-9+(])(?:00[0-9]{1,3}[\x20.-])?\(?[0-9]{2,4}\)?[\x20.-][0-9]{3,4}[\x20.-][0-9]{4}(?![0-9])",
 }
 
+#: What every looser email has; most texts are ruled out by it.
+AT_DOMAIN = r"(?i)(?: ?[\[(] ?at ?[\])] ?| at )[A-Z0-9-]{1,63}+(?: ?[\[(] ?dot ?[\])] ?| dot |\.)[A-Z0-9-]"
+
 #: Words that often stand just before personal data, by kind.
 HINTS = {
     "email": r"(?i)(?:e-?mail|mail|contact|write|reach)\W*$",
@@ -56,6 +59,15 @@ HINTS = {
     "phone": r"(?i)(?:phone|tel|call|mobile|fax|whatsapp)\W*$",
 }
 
+#: A looser email is told from plain words around "at" by a bracket, or by a domain ending
+#: that is no common word after a name that is none either.
+BRACKET = r"[\[(\])]"
+ENDING = r"(?i)[^A-Z0-9-](?:com|org|net|edu|gov|mil|info|biz|io|ai|app|dev|eu|uk|de|fr|es|pt|nl|ch|pl|cz|se|dk|fi|ie|ca|au|nz|jp|cn|kr|br|mx|ar)$"
+PLAIN_WORD = r"(?i)^(?:us|it|them|me|is|are|was|here|there|out|online|found|available|hosted|published|posted|look|looking|looked|read|visit|more|site|page|website|information|details|documentation) "
+
+#: Words before a number that is no phone number.
+OTHER_NUMBER = r"(?i)\b(?:order|invoice|reference|ref|tracking|parcel|account|ticket|case|item|part|serial|isbn|id)\W*(?:no|number|nr)?\W*$"
+
 #: How many characters before and after a span count as its context.
 CONTEXT = 24
 
@@ -93,6 +105,13 @@ def no_domain(c: Column) -> Column:
     return (c["kind"] == "email") & ~c["strict"] & c["match"].rlike(r"[^A-Za-z0-9-][0-9]+$")
 
 
+def contradicted(c: Column, before: Column) -> Column:
+    """Whether the wording speaks against a candidate, as in ``look at the dot on`` or ``order 1234 567 8901``."""
+    match = c["match"]
+    words = ~match.rlike(BRACKET) & (~match.rlike(ENDING) | match.rlike(PLAIN_WORD))
+    return F.when(c["kind"] == "email", ~c["strict"] & words).when(c["kind"] == "phone", before.rlike(OTHER_NUMBER)).otherwise(F.lit(False))
+
+
 def matches(text: Column, pattern: str, kind: str, strict: bool) -> Column:
     """All matches of a pattern as structs of kind, place, strings and form.
 
@@ -146,10 +165,7 @@ def candidates(text: str | Column) -> Column:
         when(has_digits & F.contains(text, F.lit(".")), matches(text, IP, "ip", True)),
         when(has_digits & text.rlike(TWELVE_DIGITS), let(spaced, lambda t: matches(t, CARD, "card", True))),
         when(F.contains(text, F.lit("+")), matches(text, PHONE, "phone", True)),
-        when(
-            text.rlike(r"(?i)[\[(] ?at ?[\])]") | text.rlike(r"(?i) at ") & text.rlike(r"(?i)[\[( ]dot[\]) ]"),
-            matches(text, WIDE["email"], "email", False),
-        ),
+        when(text.rlike(AT_DOMAIN), matches(text, WIDE["email"], "email", False)),
         when(has_digits, matches(text, WIDE["card"], "card", False)),
         when(has_digits, matches(text, WIDE["phone"], "phone", False)),
     )
@@ -158,11 +174,13 @@ def candidates(text: str | Column) -> Column:
         before = F.substring(text, F.greatest(c["start"] - CONTEXT + 1, F.lit(1)), F.least(c["start"], F.lit(CONTEXT)))
         after = F.substring(text, c["end"] + 1, F.lit(1))
         pick = lambda values: F.coalesce(*[F.when(c["kind"] == k, v) for k, v in values.items()])
+        # Digits and signs tell numbers apart, but not emails.
+        numeric = lambda value: F.when(c["kind"] == "email", F.lit(0)).otherwise(value)
         shape = F.struct(
             F.array_position(F.array(*map(F.lit, KINDS)), c["kind"]).cast("int").alias("kind"),
-            F.least(F.length(digits_of(c["match"])), F.lit(20)).alias("digits"),
-            F.least(F.length(F.regexp_replace(c["match"], r"[^\x20().@/_\-]", "")), F.lit(6)).alias("marks"),
-            pick({k: before.rlike(h) for k, h in HINTS.items()}).cast("int").alias("hint"),
+            numeric(F.least(F.length(digits_of(c["match"])), F.lit(20))).alias("digits"),
+            numeric(F.least(F.length(F.regexp_replace(c["match"], r"[^\x20().@/_\-]", "")), F.lit(6))).alias("marks"),
+            F.when(contradicted(c, before), F.lit(2)).otherwise(pick({k: before.rlike(h) for k, h in HINTS.items()}).cast("int")).alias("hint"),
             before.rlike(r"[\p{L}\p{N}_]$").cast("int").alias("joined_before"),
             after.rlike(r"^[\p{L}\p{N}_]").cast("int").alias("joined_after"),
         )
@@ -178,8 +196,9 @@ def candidates(text: str | Column) -> Column:
     return F.transform(found, described)
 
 
-#: The features of a candidate and how many values each can take.
-FEATURES = {"kind": 5, "digits": 21, "marks": 7, "hint": 2, "joined_before": 2, "joined_after": 2}
+#: The features of a candidate and how many values each can take.  A hint of 1 is a word
+#: that announces the kind, 2 is wording that speaks against it.
+FEATURES = {"kind": 5, "digits": 21, "marks": 7, "hint": 3, "joined_before": 2, "joined_after": 2}
 
 
 def code_of(shape: Column) -> Column:
@@ -195,17 +214,19 @@ def accepted_shapes(
 ) -> list[int]:
     """Codes of the feature combinations whose looser candidates count.
 
-    Strict candidates that pass their check are the positive examples, and all
-    that fail it the negative ones.  Half of the documents, by a hash of the
+    Strict candidates that pass their check are the positive examples.  Negative
+    ones are candidates that fail it and looser ones that their wording speaks
+    against; combinations with mostly negative examples never count.  Half of the documents, by a hash of the
     key, fit the trees; the other half give, per kind, the lowest score from
     which on at least ``precision`` of the examples are positive.  The counts
-    hold at most one row per combination of feature values (under 6,000),
+    hold at most one row per combination of feature values (under 8,000),
     whatever the size of the corpus.  Without examples of both sorts no looser
     candidate is accepted.
     """
     each = spans.select(F.explode(spans_col).alias("c"), (F.pmod(F.xxhash64(key), F.lit(2)) == 0).alias("fit"))
     # Looser emails that are times or prices say nothing about the shape of others.
-    good, bad = F.col("c.strict") & F.col("c.valid"), ~F.col("c.valid") & (F.col("c.kind") != "email")
+    failed = ~F.col("c.valid") & (F.col("c.kind") != "email")
+    good, bad = F.col("c.strict") & F.col("c.valid"), failed | ~F.col("c.strict") & (F.col("c.shape.hint") == 2)
     counts = materialize(
         each.groupBy("c.shape").agg(
             F.count_if(F.col("fit") & good).alias("fit_good"),
@@ -225,6 +246,8 @@ def accepted_shapes(
     scored = model.transform(assembler.transform(counts.select("*", "shape.*"))).withColumn(
         "score", vector_to_array("probability")[1]
     )
+    # Combinations that never count have no part in the precision of those that do.
+    scored = scored.where("fit_good + held_good >= fit_bad + held_bad")
     # All examples that score at least as high as the row's own combination.
     from_here = Window.partitionBy("kind").orderBy(F.desc("score")).rangeBetween(Window.unboundedPreceding, 0)
     held_good, held_bad = F.sum("held_good").over(from_here), F.sum("held_bad").over(from_here)

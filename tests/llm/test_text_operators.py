@@ -83,6 +83,10 @@ def test_main_text_of_pages(spark):
         (f"<body><a name='top'><p>{story}</p>", html.unescape(story)),
         (f"<body><div><a href=x>Home</div><p>{story}</p>", html.unescape(story)),
         (f"<body><a href=x><div>Menu</div><div>Item</div></a><p>{story}</p>", html.unescape(story)),
+        (f"<body><form action=x><div><p>{story}<p>More.</div><select><option>No</select></form>", html.unescape(story) + "\nMore."),
+        (f"<article><p>Teaser.</article><div><p>{story}<p>{story}<p>{story}</div>", "\n".join(["Teaser."] + 3 * [html.unescape(story)])),
+        ("<article><p>One.</p><section class=related-work><p>Two.</p></section></article>", "One.\nTwo."),
+        (f"<body><h1><a href=x>Linked title</a></h1><p>{story}</p>", "Linked title\n" + html.unescape(story)),
         ("<script>var x = '<p>no</p>'</script><style>p{}</style><!-- <p>no</p> -->", ""),
     ]
     df = spark.createDataFrame([(i, p) for i, (p, _) in enumerate(pages)], "i int, html string")
@@ -103,14 +107,15 @@ def test_personal_data_spans(spark):
     assert personal_data.accepted_shapes(df.limit(0), "c") == []
 
 
-def test_looser_emails(spark):
+def test_looser_emails_and_phones(spark):
     # Addresses made up for the test.
     rows = ["ask joe [at] host.com now", "ask joe(at)host.com now", "joe at host dot com", "the dot is where we meet at 10.30"]
+    rows += ["please look at the dot on the wall", "order 1234 567 8901 shipped", "joe at host.com", "read more at host.com"]
     rows += [f"mail name{i}@host.org or 1.1.1.{i} not 999.1.1.{i}" for i in range(40)]
     df = texts(spark, list(enumerate(rows))).withColumn("c", personal_data.candidates("text")).cache()
     spans = personal_data.all_spans("c", personal_data.accepted_shapes(df, "c"))
-    got = df.where("doc_id < 4").select("doc_id", personal_data.redact("text", spans).alias("r")).orderBy("doc_id").collect()
-    assert [r.r for r in got] == ["ask [EMAIL] now", "ask [EMAIL] now", "[EMAIL]", rows[3]]
+    got = df.where("doc_id < 8").select("doc_id", personal_data.redact("text", spans).alias("r")).orderBy("doc_id").collect()
+    assert [r.r for r in got] == ["ask [EMAIL] now", "ask [EMAIL] now", "[EMAIL]", *rows[3:6], "[EMAIL]", rows[7]]
 
 
 def test_quality_measures_and_certified_cutoffs(spark):
@@ -161,11 +166,16 @@ def test_url_rules_spread_to_aliases(spark):
         (3, "https://a.org/x?gclid=1", ""),
         (4, "http://b.org/", '<meta http-equiv="refresh" content="0; url=//bad.org/ok/1">'),
         (5, None, None), (6, "no address", None), (7, "http://x.NET", None), (8, "http://c.org/z", None),
+        (9, "http://d.org/", '<meta http-equiv="refresh" content="0; url=http://bad.org/no/such/row">'),
+        (10, "http://e.org/", '<link rel=canonical href="http://d.org/">'), (8, "http://c.org/z", None),
     ]
     df = spark.createDataFrame(rows, "page_id long, url string, html string")
     judged = url_rules.judge(df, rules)
-    assert {r.page_id for r in judged.where("verdict = 'block'").collect()} == {1, 2, 3}
-    assert judged.count() == 8
+    assert {r.page_id for r in judged.where("verdict = 'block'").collect()} == {1, 2, 3, 9, 10}
+    assert judged.count() == 11
+    clashing = df.withColumnRenamed("page_id", "node").withColumn("host", F.lit("x"))
+    assert url_rules.judge(clashing, rules, keep=("node", "host")).columns == ["node", "host", "path", "rule", "verdict"]
+    assert url_rules.judge(clashing, rules, keep=("node", "host")).where("verdict = 'block' AND host != 'x'").count() == 5
     assert url_rules.judge(df.limit(0), rules).count() == 0
 
 
