@@ -49,7 +49,7 @@ WIDE = {
 }
 
 #: What every looser email has; most texts are ruled out by it.
-AT_DOMAIN = r"(?i)(?: ?[\[(] ?at ?[\])] ?| at )[A-Z0-9-]{1,63}+(?: ?[\[(] ?dot ?[\])] ?| dot |\.)[A-Z0-9-]"
+AT_DOMAIN = r"[\[( ][aA][tT](?: ?[\])] ?| )[A-Za-z0-9-]{1,63}+(?: ?[\[(] ?[dD][oO][tT] ?[\])] ?| [dD][oO][tT] |\.)[A-Za-z0-9-]"
 
 #: Words that often stand just before personal data, by kind.
 HINTS = {
