@@ -15,8 +15,10 @@ groups through connected components.
 Buckets that still hold several groups are crowded with texts that resemble each other
 too little, such as copies with many edits.  Most of their pairs are ruled out without
 a look: texts that are similar enough share one of their rarest shingles, those that
-come first when all shingles are ordered by how many texts have them.  Only pairs that
-do are compared.  The bands are handled in portions: a later one only looks at buckets
+come first when all shingles are ordered by how many texts have them.  The weight of the
+shingles before the shared one bounds the similarity of the pair, which rules out copies
+that have nothing in common but their original.  Only the other pairs are compared.  The
+bands are handled in portions: a later one only looks at buckets
 that hold several of the groups found so far, which spares large groups most of their
 bands.
 """
@@ -45,10 +47,6 @@ BANDS, ROWS = 28, 6
 #: Bands handled together.
 PORTION = 14
 
-#: The share of a text's shingles that a similar one may lack.  If similarity is 0.8
-#: and both have equal frequencies, it is 1/9; the rest allows for texts of other length.
-LACKING = 0.125
-
 #: Bytes of text handled together; it bounds a task's memory.
 SLICE_BYTES = 400_000
 
@@ -174,7 +172,7 @@ def merged_groups(buckets: DataFrame, texts: DataFrame, threshold: float, tested
     ``first`` meets in its buckets; pairs in ``tested`` are not compared again.
     """
     grouped = buckets.withColumn("before", F.col("group"))
-    for find in (pivot_pairs, lambda g: rare_pairs(g, texts)):
+    for find in (pivot_pairs, lambda g: rare_pairs(g, texts, threshold)):
         pairs = find(grouped)
         if tested is not None:
             pairs = pairs.join(tested.select("a", "b"), ["a", "b"], "left_anti")
@@ -202,20 +200,38 @@ def pivot_pairs(grouped: DataFrame) -> DataFrame:
     return ordered_pairs(pairs.groupBy("own").agg(F.min_by("pivot", "order").alias("pivot")), "own", "pivot")
 
 
-def rare_pairs(grouped: DataFrame, texts: DataFrame) -> DataFrame:
-    """All pairs of texts that share a crowded bucket and a rare shingle but no group."""
+def rare_pairs(grouped: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """All pairs of texts that share a crowded bucket and a rare shingle, may be similar and have no common group."""
     crowded = grouped.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
     members = grouped.join(crowded.select("bucket"), "bucket").groupBy("first", "group").agg(F.collect_set("bucket").alias("buckets"))
     open_texts = materialize(texts.join(members, F.col("id") == F.col("first")).select("first", "group", "buckets", "text"), "open")
     counts = total_counts(open_texts.select("text").mapInArrow(count_shingles, "slot long, counts array<long>"))
-    lists = open_texts.select(F.struct("first", "group", "buckets").alias("own"), F.explode(rarest_shingles(F.col("text"), counts)).alias("shingle"))
-    lists = materialize(lists, "rare")
-    shared = lists.groupBy("shingle").agg(F.min("own.group").alias("low"), F.max("own.group").alias("high")).where("low < high")
-    met = lists.join(shared.select("shingle"), "shingle")
-    together = F.expr("own.group < other.group AND arrays_overlap(own.buckets, other.buckets)")
+    entries = open_texts.select("first", "group", "buckets", F.inline(rarest_shingles(F.col("text"), counts, threshold)))
+    entries = materialize(entries.select("shingle", F.struct("first", "group", "buckets", "place").alias("own")), "rare")
+    # Copies of one text have few different places, so this looks at few rows for each entry.
+    places = entries.groupBy("shingle", F.struct("own.place").alias("other")).agg(F.min("own.group").alias("low"), F.max("own.group").alias("high"))
+    own, other = entries.alias("e"), places.alias("p")
+    partner = (F.col("e.shingle") == F.col("p.shingle")) & F.expr("low != own.group OR high != own.group") & may_be_similar("own", "other", threshold)
+    met = materialize(own.join(other, partner, "left_semi"), "met")
+    together = F.expr("own.group < other.group AND arrays_overlap(own.buckets, other.buckets)") & may_be_similar("own", "other", threshold)
     return ordered_pairs(met.join(met.withColumnRenamed("own", "other"), "shingle").where(together), "own", "other")
 
 
+def may_be_similar(one: str, other: str, threshold: float) -> Column:
+    """Whether two texts can be similar enough, given the places of their first common shingle.
+
+    If they share the parts x and y of their weights, similarity is 1 / (1/x + 1/y - 1) at
+    most.  A text shares nothing before its place, and no more shingles than the other one
+    has left.
+    """
+
+    def inverse(a: str, b: str) -> Column:
+        lost = F.greatest(F.col(f"{a}.place.before"), F.col(f"{a}.place.distinct") - F.col(f"{b}.place.distinct") + F.col(f"{b}.place.rank"))
+        return F.col(f"{a}.place.total") / (F.col(f"{a}.place.total") - lost)
+
+    return inverse(one, other) + inverse(other, one) <= 1 + 1 / threshold + 1e-9
+
+
 def slots_of(shingle: np.ndarray) -> np.ndarray:
     return (mix(shingle) % np.uint64(COUNTERS)).astype(np.int64)
 
@@ -233,25 +249,35 @@ def count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_pydict({"slot": pa.array(np.arange(n)), "counts": lists})
 
 
-def rarest_shingles(text: Column, counts: np.ndarray) -> Column:
-    """The shingles of each text that come first by their counts, up to ``LACKING``.
+def rarest_shingles(text: Column, counts: np.ndarray, threshold: float) -> Column:
+    """The shingles of each text that come first by their counts, with their places.
 
-    If two similar texts' first common shingle came later, one would lack too much.
+    A place tells the weight and number of the shingles before, and of all.  If two
+    similar texts' first common shingle came later, one would lack too much.
     """
+    place = ["before", "rank", "total", "distinct"]
+    kind = pa.list_(pa.struct([("shingle", pa.int64()), ("place", pa.struct([(name, pa.int64()) for name in place]))]))
 
-    @F.arrow_udf("array<bigint>")
+    @F.arrow_udf("array<struct<shingle:bigint,place:struct<before:bigint,rank:bigint,total:bigint,distinct:bigint>>>")
     def find(texts: pa.Array) -> pa.Array:
-        rows = []
+        found = [pa.array([], kind)]
         for part in slices(texts, SLICE_BYTES):
             words, offsets = split_words(part)
             owner, shingle, weight = shingles(hash_words(words), offsets)
             order = np.lexsort((shingle, counts[slots_of(shingle)], owner))
             owner, shingle, weight = owner[order], shingle[order].view(np.int64), weight[order]
-            ends = np.cumsum(np.bincount(owner, minlength=len(part)))
-            for start, end in zip([0, *ends[:-1].tolist()], ends.tolist()):
-                before = np.cumsum(weight[start:end]) - weight[start:end]
-                rows.append(shingle[start:end][before <= LACKING * weight[start:end].sum()])
-        return pa.array(rows, pa.list_(pa.int64()))
+            distinct = np.bincount(owner, minlength=len(part))
+            total = np.bincount(owner, weight, minlength=len(part)).astype(np.int64)
+            start = (np.cumsum(distinct) - distinct)[owner]
+            before = np.cumsum(weight) - weight
+            before -= before[start]
+            rare = before <= (1 - threshold + 1e-9) * total[owner]
+            values = [before, np.arange(len(owner)) - start, total[owner], distinct[owner]]
+            places = pa.StructArray.from_arrays([pa.array(v[rare], pa.int64()) for v in values], place)
+            ends = np.append(0, np.cumsum(np.bincount(owner[rare], minlength=len(part))))
+            rows = pa.StructArray.from_arrays([pa.array(shingle[rare]), places], ["shingle", "place"])
+            found.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rows))
+        return pa.concat_arrays(found)
 
     return find(text)
 

@@ -5,7 +5,10 @@ import html
 import os
 import random
 import re
+from collections import Counter
+from itertools import combinations
 
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -217,6 +220,37 @@ def test_copies_edited_apart_from_one_original_are_one_group(spark):
     assert groups.where("group = 0").count() == 1001
 
 
+def test_groups_of_unevenly_edited_copies_equal_brute_force(spark):
+    rng = random.Random(21)
+    rows = []
+    for family in range(4):
+        original = [f"w{family}x{rng.randrange(10**6)}" for _ in range(60)] + ["over and over again"] * 3
+        for _ in range(60):
+            words = list(original)
+            for at in rng.sample(range(60), rng.randrange(6)):
+                words[at] = rng.choice(["one", "two", "three"]) + str(rng.randrange(30))
+            rows.append((len(rows), " ".join(words[rng.randrange(12) :] + ["more"] * rng.randrange(3))))
+
+    def bag(text):
+        words = text.split()
+        return Counter(tuple(words[i : i + 5]) for i in range(len(words) - 4))
+
+    def similarity(x, y):
+        every = [*(x | y)]
+        a, b = (np.array([c[s] for s in every], float) for c in (x, y))
+        both = np.flatnonzero((a > 0) & (b > 0))
+        return sum(1 / np.maximum(a / a[i], b / b[i]).sum() for i in both)
+
+    group, bags = list(range(len(rows))), [bag(text) for _, text in rows]
+    for i, j in combinations(range(len(rows)), 2):
+        if i // 60 == j // 60 and group[i] != group[j] and similarity(bags[i], bags[j]) > 0.8 - 1e-9:
+            low, high = sorted((group[i], group[j]))
+            group = [low if g == high else g for g in group]
+    assert 4 < len(set(group)) < 200
+    found = {r.doc_id: r.group for r in near_duplicates.group_duplicates(texts(spark, rows)).collect()}
+    assert found == dict(enumerate(group))
+
+
 def test_benchmark_items_in_documents(spark):
     rng = random.Random(5)
     items = [(i, prose(rng, 20 + 30 * (i % 5))) for i in range(40)] + [(77, None), (78, "")]
