@@ -8,6 +8,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from quantrail.operators import indexing
 from quantrail.sources import daily, intraday, params, quotes
 from quantrail.sql import load
 
@@ -169,3 +170,17 @@ def test_quote_lines_must_be_one_strict_object(spark):
     df = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string").withColumn("file_name", F.lit("f"))
     got = {r["line_id"]: r["reason"] for r in quotes.parse_lines(df).collect()}
     assert got == {0: None, 1: "malformed", 2: "malformed", 3: "malformed", 4: "malformed", 5: "type", 6: "type", 7: "blank"}
+
+
+def test_intraday_rows_are_shuffled_once_to_be_numbered(spark, odd, monkeypatch):
+    plans = {}
+    store = indexing.materialize
+
+    def noted(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return store(df, name)
+
+    monkeypatch.setattr(indexing, "materialize", noted)
+    series = intraday.intraday_series(intraday.read_price_bars(spark, odd))
+    assert series.count() == intraday.clean_bars(intraday.read_price_bars(spark, odd)).count()
+    assert plans["dense-index"].count("Exchange") == 1
