@@ -286,43 +286,64 @@ def _finite_state(theta, f, d, a, b) -> bool:
     return bool(np.all(np.isfinite(vals)))
 
 
+def _train(blk: Block, f: float, a: float, b: float, d: np.ndarray, rho: float, epochs: int, until_bad: bool = False) -> dict:
+    """All epochs over a whole series, carrying ``theta`` and the last step's values."""
+    theta, d = np.asarray(blk.theta, dtype=np.float64), np.asarray(d, dtype=np.float64)
+    first_bad = None
+    max_tr = abs(theta[-1]) if _finite_state(theta, f, d, a, b) else None
+    for e in range(epochs):
+        blk.theta = theta.tolist()
+        with np.errstate(all="ignore"):
+            g, _, f, a, b, d = blk.epoch(f, a, b, d)
+            theta = theta + rho * g
+        if _finite_state(theta, f, d, a, b):
+            max_tr = abs(theta[-1]) if max_tr is None else max(max_tr, abs(theta[-1]))
+        elif first_bad is None:
+            first_bad = e + 1
+            if until_bad:
+                break
+    return {"theta": theta, "f": f, "d": d, "a": a, "b": b, "first_bad_epoch": first_bad, "max_abs_theta_r": max_tr}
+
+
+def _trained(run_id: pa.Array, symbol: pa.Array, rows: list[dict]) -> dict[str, pa.Array]:
+    col = lambda name, kind: pa.array([r[name] for r in rows], kind)
+    return {
+        "run_id": run_id, "symbol": symbol,
+        "theta": _list_array([r["theta"] for r in rows]), "f": col("f", pa.float64()),
+        "d": _list_array([r["d"] for r in rows]), "a": col("a", pa.float64()), "b": col("b", pa.float64()),
+        "first_bad_epoch": col("first_bad_epoch", pa.int32()), "max_abs_theta_r": col("max_abs_theta_r", pa.float64()),
+    }
+
+
 def train_whole_series(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """All epochs of training for series that fit in one block.
 
     Each row holds a whole series (at most one block) with its starting
-    state; the epochs run back to back inside the task, carrying ``theta``
-    and the last step's ``f, a, b, d`` from one epoch to the next.
+    state; the epochs run back to back inside the task.
     """
     for batch in batches:
-        f0, a0, b0, d0 = _col(batch, "f"), _col(batch, "a"), _col(batch, "b"), _lists(batch, "d")
+        f, a, b, d = _col(batch, "f"), _col(batch, "a"), _col(batch, "b"), _lists(batch, "d")
         rho, epochs = _col(batch, "rho"), _col(batch, "epochs")
-        out = {k: [] for k in ("theta", "f", "d", "a", "b", "bad", "max_tr")}
-        for i, blk in _blocks(batch):
-            theta = np.asarray(blk.theta, dtype=np.float64)
-            f, a, b, d = float(f0[i]), float(a0[i]), float(b0[i]), np.asarray(d0[i], dtype=np.float64)
-            first_bad = None
-            max_tr = abs(theta[-1]) if _finite_state(theta, f, d, a, b) else None
-            for e in range(int(epochs[i])):
-                blk.theta = theta.tolist()
-                with np.errstate(all="ignore"):
-                    g, _, f, a, b, d = blk.epoch(f, a, b, d)
-                    theta = theta + float(rho[i]) * g
-                if _finite_state(theta, f, d, a, b):
-                    max_tr = abs(theta[-1]) if max_tr is None else max(max_tr, abs(theta[-1]))
-                elif first_bad is None:
-                    first_bad = e + 1
-            out["theta"].append(theta)
-            out["f"].append(f)
-            out["d"].append(d)
-            out["a"].append(a)
-            out["b"].append(b)
-            out["bad"].append(first_bad)
-            out["max_tr"].append(max_tr)
-        yield pa.RecordBatch.from_pydict({
-            "run_id": batch.column("run_id"), "symbol": batch.column("symbol"),
-            "theta": _list_array(out["theta"]), "f": pa.array(out["f"], pa.float64()),
-            "d": _list_array(out["d"]), "a": pa.array(out["a"], pa.float64()),
-            "b": pa.array(out["b"], pa.float64()),
-            "first_bad_epoch": pa.array(out["bad"], pa.int32()),
-            "max_abs_theta_r": pa.array(out["max_tr"], pa.float64()),
-        })
+        rows = [_train(blk, float(f[i]), float(a[i]), float(b[i]), d[i], float(rho[i]), int(epochs[i])) for i, blk in _blocks(batch)]
+        yield pa.RecordBatch.from_pydict(_trained(batch.column("run_id"), batch.column("symbol"), rows))
+
+
+def train_joined_blocks(until_bad: bool):
+    """A kernel training one symbol from all its blocks, under each of its states."""
+
+    def run(blocks: pa.Table, states: pa.Table) -> pa.Table:
+        rows = []
+        if blocks.num_rows:
+            whole = blocks.combine_chunks().to_batches()[0]
+            changes, features = _lists(whole, "c"), _lists(whole, "x")
+            order = np.argsort(whole.column("block").to_numpy())
+            c = np.concatenate([changes[i] for i in order])
+            x = np.concatenate([features[i].reshape(-1, len(changes[i])) for i in order], axis=1)
+            for s in states.to_pylist():
+                blk = Block(c, x, s["theta"], s["delta"], s["eta"], s["tie"] == "positive")
+                rows.append(_train(blk, s["f"], s["a"], s["b"], s["d"], s["rho"], s["epochs"], until_bad))
+        keys = [states.column(k).combine_chunks().slice(0, len(rows)) for k in ("run_id", "symbol")]
+        keys = [k.cast(t) for k, t in zip(keys, (pa.int64(), pa.string()))]
+        return pa.Table.from_pydict(_trained(*keys, rows))
+
+    return run

@@ -1,14 +1,17 @@
 """The epoch engine and training against hand-derived values and a sequential loop."""
 
 import math
+from functools import reduce
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quantrail.operators import epoch, training
 from quantrail.operators.blocks import blocked
 from quantrail.operators.epoch import STATE_COLUMNS
+from quantrail.sources.params import RunSettings
 
 STATE_DDL = (
     "run_id long, symbol string, theta array<double>, f double, a double, b double, d array<double>, "
@@ -119,6 +122,31 @@ def test_training_matches_sequential_loop(spark, odd, block_size):
             assert math.isclose(r["a"], a, rel_tol=1e-9, abs_tol=1e-12)
 
 
+@pytest.mark.parametrize("most", [0, 3, 64])
+def test_long_and_short_series_train_alike(spark, monkeypatch, tmp_path, most):
+    """Series of 1 to 6 blocks, trained whole up to ``most`` blocks, equal a plain loop."""
+    monkeypatch.setattr(training, "WHOLE_BLOCKS", most)
+    joint = []
+    steps = training.epoch_totals
+    monkeypatch.setattr(training, "epoch_totals", lambda series, state: joint.append(1) or steps(series, state))
+    rng = np.random.default_rng(4)
+    rows = {s: rng.normal(size=(n, 4)).round(3).tolist() for s, n in (("A", 5), ("B", 23), ("C", 48))}
+    series = blocked(features(spark, rows), 8)
+    theta0, d0 = [0.5, -0.2, 0.1, 0.3, 0.5], [1, 2, 1, 0, 1]
+    start = reduce(DataFrame.unionByName, [state(spark, s, theta0, 0.0, d0, rho=1e-3, epochs=3) for s in rows])
+    got = {r["symbol"]: r for r in training.train(series, start, str(tmp_path)).collect()}
+    assert got.keys() == rows.keys() and len(joint) == (0 if most == 64 else 3)
+    for s, xs in rows.items():
+        theta, f, a, b = _sequential(xs, theta0, 0.0, 0.0, 1.0, d0, 0.1, 0.2, 1e-3, "zero", 3)
+        assert np.allclose([*got[s]["theta"], got[s]["f"], got[s]["a"], got[s]["b"]], [*theta, f, a, b], rtol=1e-9)
+
+
+def test_series_of_several_blocks_train_from_a_state_made_of_them(spark):
+    series = blocked(features(spark, {"A": [[1, 2, 3, 4]] * 9, "B": [[2, 1, 3, 4]] * 3}), 4)
+    run = RunSettings(1, 0.1, 0.2, 1e-3, 2, "zero", 0.0, 0.0, 1.0, (0.0,) * 5, (0.5,) * 5)
+    assert {r["symbol"] for r in training.train(series, epoch.state_for_runs(series.blocks, [run])).collect()} == {"A", "B"}
+
+
 def test_decision_and_scores(spark):
     from quantrail.functions import model as M
     df = spark.createDataFrame([(0.0, 0.5, 0.3), (float("nan"), 0.1, 0.2), (1.0, 0.0, 1.0), (None, 1.0, 2.0)],
