@@ -148,8 +148,8 @@ class Block:
     def features(self, f_prev: np.ndarray) -> np.ndarray:
         return np.vstack([self.x, f_prev]).T
 
-    def trace(self, f_in: float, a_in: float, b_in: float, d_in: np.ndarray) -> dict[str, np.ndarray]:
-        """Every per-step quantity of one epoch over the block."""
+    def steps(self, f_in: float, a_in: float, b_in: float, d_in: np.ndarray) -> dict[str, np.ndarray]:
+        """The per-step quantities that training needs."""
         f, f_prev = self.positions(f_in)
         r = self.rewards(f, f_prev)
         a, b = self.moments(r, a_in, b_in)
@@ -157,11 +157,8 @@ class Block:
         b_prev = np.concatenate([[b_in], b[:-1]])
         v = b_prev - a_prev * a_prev
         with np.errstate(all="ignore"):
-            scale = v ** 1.5
-            du = (b_prev - a_prev * r) / scale
-            ds = (b_prev * (r - a_prev) - 0.5 * a_prev * (r * r - b_prev)) / scale
+            du = (b_prev - a_prev * r) / v ** 1.5
         du_ok = (v > 0) & np.isfinite(du)
-        ds_ok = (v > 0) & np.isfinite(ds)
         diff = f_prev - f
         tie = 1.0 if self.tie_positive else 0.0
         dr_df = np.where(diff > 0, 1.0, np.where(diff < 0, -1.0, np.where(diff == 0, tie, np.nan)))
@@ -171,14 +168,22 @@ class Block:
         with np.errstate(all="ignore"):
             term = du[:, None] * (dr_df[:, None] * d + dr_df_prev[:, None] * d_prev)
         return {
-            "f_prime": self.signal(), "f": f, "f_prev": f_prev, "r": r, "a": a, "b": b,
+            "f": f, "f_prev": f_prev, "r": r, "a": a, "b": b,
             "a_prev": a_prev, "b_prev": b_prev, "v": v, "du_dr": du, "du_ok": du_ok,
-            "ds": ds, "ds_ok": ds_ok, "dr_df": dr_df, "dr_df_prev": dr_df_prev, "d": d, "term": term,
+            "dr_df": dr_df, "dr_df_prev": dr_df_prev, "d": d, "term": term,
         }
 
+    def trace(self, f_in: float, a_in: float, b_in: float, d_in: np.ndarray) -> dict[str, np.ndarray]:
+        """Every per-step quantity of one epoch over the block."""
+        t = self.steps(f_in, a_in, b_in, d_in)
+        r, a_prev, b_prev, v = t["r"], t["a_prev"], t["b_prev"], t["v"]
+        with np.errstate(all="ignore"):
+            ds = (b_prev * (r - a_prev) - 0.5 * a_prev * (r * r - b_prev)) / v ** 1.5
+        return {**t, "f_prime": self.signal(), "ds": ds, "ds_ok": (v > 0) & np.isfinite(ds)}
+
     def epoch(self, f_in, a_in, b_in, d_in):
         """Gradient contribution and last-step state of one epoch over the block."""
-        t = self.trace(f_in, a_in, b_in, d_in)
+        t = self.steps(f_in, a_in, b_in, d_in)
         used = t["du_ok"]
         g = t["term"][used].sum(axis=0) if used.any() else np.zeros(len(self.theta))
         return g, int(used.sum()), float(t["f"][-1]), float(t["a"][-1]), float(t["b"][-1]), t["d"][-1].copy()

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quantrail.operators import epoch, training
+from quantrail.operators import epoch, kernels, training
 from quantrail.operators.blocks import blocked
 from quantrail.operators.epoch import STATE_COLUMNS
 from quantrail.sources.params import RunSettings
@@ -147,6 +147,14 @@ def test_series_of_several_blocks_train_from_a_state_made_of_them(spark):
     assert {r["symbol"] for r in training.train(series, epoch.state_for_runs(series.blocks, [run])).collect()} == {"A", "B"}
 
 
+def test_an_epoch_computes_the_signal_once(monkeypatch):
+    calls, signal = [], kernels.Block.signal
+    monkeypatch.setattr(kernels.Block, "signal", lambda self: calls.append(1) or signal(self))
+    x = np.array(MODEL_A["x"], float).T
+    kernels.Block(x[0], x, [1, 0, 1, 0, 1], 0.1, 0.2, False).epoch(0.0, 0.0, 1.0, np.zeros(5))
+    assert len(calls) == 1
+
+
 def test_decision_and_scores(spark):
     from quantrail.functions import model as M
     df = spark.createDataFrame([(0.0, 0.5, 0.3), (float("nan"), 0.1, 0.2), (1.0, 0.0, 1.0), (None, 1.0, 2.0)],
