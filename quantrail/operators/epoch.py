@@ -110,6 +110,9 @@ def _with_entering(series: BlockedSeries, state: DataFrame) -> DataFrame:
 
 def trace(series: BlockedSeries, state: DataFrame, columns: Sequence[str] = tuple(kernels.TRACE_COLUMNS)) -> DataFrame:
     """The chosen per-step quantities of one epoch, one row per (run_id, symbol, idx)."""
+    if series.max_blocks > 1:
+        # Stored, the state has a known, small size: it goes to the blocks, which stay where they are.
+        state = materialize(state.select(*STATE_COLUMNS), "state")
     types = "".join(f", {c} {kernels.TRACE_COLUMNS[c]}" for c in columns)
     kernel = kernels.block_traces(list(columns))
     return _with_entering(series, state).mapInArrow(kernel, f"run_id long, symbol string, idx long{types}")

@@ -155,6 +155,19 @@ def test_an_epoch_computes_the_signal_once(monkeypatch):
     assert len(calls) == 1
 
 
+def test_blocks_are_not_shuffled_to_meet_their_state(spark):
+    rows = {f"S{i}": [[1, 2, 3, 4]] * 40 for i in range(30)}
+    series = blocked(features(spark, rows), 8)
+    run = RunSettings(1, 0.1, 0.2, 1e-3, 1, "zero", 0.0, 0.0, 1.0, (0.0,) * 5, (0.5,) * 5)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "12k")  # far less than the blocks take
+    try:
+        plan = epoch.trace(series, epoch.state_for_runs(series.blocks, [run]))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_decision_and_scores(spark):
     from quantrail.functions import model as M
     df = spark.createDataFrame([(0.0, 0.5, 0.3), (float("nan"), 0.1, 0.2), (1.0, 0.0, 1.0), (None, 1.0, 2.0)],
