@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 from quantrail.llm.columns import text_or_empty
 from quantrail.llm.components import connected_components
 from quantrail.llm.jaccard_join import COUNTERS, ROW, total_counts
+from quantrail.llm.key_filter import possible
 from quantrail.llm.word_hashes import RUN_BASES, hash_words, mix, run_hashes, slices, split_words
 from quantrail.session import materialize
 
@@ -149,15 +150,15 @@ def group_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", t
     sketches = materialize(texts.select("id", F.md5(F.col("text").cast("binary")).alias("copy"), bands_of(F.col("text")).alias("bands")), "sketches")
     filled = sketches.where(F.size("bands") > 0)
     firsts = materialize(filled.groupBy("copy").agg(F.min("id").alias("first"), F.first("bands").alias("bands")), "firsts")
-    named, tested = firsts.select("first", "bands", F.col("first").alias("group")), None
+    named, tested = firsts.groupBy("first").agg(F.min("first").alias("group")), None
     for start in range(1, BANDS + 1, PORTION):
-        members = named.select("first", "group", F.explode(F.slice("bands", start, PORTION)).alias("bucket"))
+        members = materialize(shared_buckets(firsts, start).join(named, "first"), "members")
         mixed = members.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count(F.lit(1)).alias("size")).where("low < high")
         met = F.sum("size").over(Window.partitionBy("first"))
         buckets = materialize(members.join(mixed.select("bucket", "size"), "bucket").select("bucket", "first", "group", met.alias("met")), "buckets")
-        compared_texts = texts.join(buckets.select(F.col("first").alias("id")).distinct(), "id", "left_semi")
+        compared_texts = possible(texts, "id", buckets.select(F.col("first").alias("id")))
         merged, tested = merged_groups(buckets, materialize(compared_texts, "texts"), threshold, tested)
-        named = named.join(merged, "group", "left").select("first", "bands", F.coalesce("merged", "group").alias("group"))
+        named = named.join(merged, "group", "left").select("first", F.coalesce("merged", "group").alias("group"))
     links = named.where("first != group").select(F.col("first").alias("a"), F.col("group").alias("b"))
     copies = filled.join(firsts.select("copy", "first"), "copy").where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b"))
     groups = connected_components(links.unionByName(copies), "a", "b")
@@ -165,6 +166,16 @@ def group_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", t
     return every.groupBy(F.col("id").alias(key)).agg(F.min(F.coalesce("component", "id")).alias("group"))
 
 
+def shared_buckets(firsts: DataFrame, start: int) -> DataFrame:
+    """``bucket, first`` of a portion of the bands, for buckets with more than one text.
+
+    Most buckets hold one text only; their rows are dropped where they are.
+    """
+    members = firsts.select("first", F.explode(F.slice("bands", start, PORTION)).alias("bucket"))
+    shared = materialize(members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("bucket"), "shared")
+    return possible(members, "bucket", shared).join(shared, "bucket")
+
+
 def merged_groups(buckets: DataFrame, texts: DataFrame, threshold: float, tested: DataFrame | None) -> tuple[DataFrame, DataFrame]:
     """``group, merged``: each group that became part of another, and all pairs tested.
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from quantrail.llm import (
     benchmark_leaks,
     byte_bpe,
+    key_filter,
     main_text,
     near_duplicates,
     personal_data,
@@ -26,6 +27,7 @@ from quantrail.llm import (
     url_rules,
 )
 from quantrail.llm.components import connected_components
+from quantrail.session import materialize
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ODD = [None, "", " ", "\n\n", "a", "a" * 5000, "== " * 300, "aaaa\n\n  bb", "日本語 🎉🎉 é", "it's 12 O'Clock's", " x　 y"]
@@ -206,6 +208,40 @@ def test_near_duplicates(spark):
     assert near_duplicates.group_duplicates(docs.limit(0)).count() == 0
 
 
+def test_texts_stay_in_place_when_few_of_them_are_compared(spark, monkeypatch, capsys):
+    rng = random.Random(15)
+    rows = [(i, prose(rng, 60)) for i in range(40)]
+    rows += [(40 + i, rows[i][1] + " more") for i in range(5)]
+    plans = {}
+
+    def written(df, name):
+        df.explain()
+        plans[name] = capsys.readouterr().out
+        return materialize(df, name)
+
+    monkeypatch.setattr(near_duplicates, "materialize", written)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        groups = near_duplicates.group_duplicates(texts(spark, rows))
+        assert {r.doc_id: r.group for r in groups.collect()} == {i: i % 40 for i in range(45)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" not in plans["texts"]
+
+
+def test_rows_are_kept_or_dropped_by_key(spark):
+    rows = spark.createDataFrame([(i % 500 if i % 7 else None, str(i)) for i in range(1000)], "id long, word string")
+    keys = spark.createDataFrame([(i,) for i in [*range(0, 500, 3), 0, None]], "id long")
+    every = {(r.id, r.word) for r in rows.collect()}
+    named = {(i, w) for i, w in every if i is not None and i % 3 == 0}
+    assert named <= {(r.id, r.word) for r in key_filter.possible(rows, "id", keys).collect()} <= every
+    left = key_filter.without_keys(rows, "id", keys)
+    assert left.columns == rows.columns
+    assert sorted(r.word for r in left.collect()) == sorted(w for _, w in every - named)
+    assert key_filter.without_keys(rows, "id", keys.limit(0)).count() == 1000
+
+
 def test_copies_edited_apart_from_one_original_are_one_group(spark):
     rng = random.Random(14)
     original = [f"w{rng.randrange(10**6)}" for _ in range(400)]
