@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quantrail.llm import benchmark_leaks, byte_bpe, near_duplicates, personal_data, quality_rules
 from quantrail.llm.columns import free_name
+from quantrail.llm.key_filter import without_keys
 from quantrail.session import materialize
 
 
@@ -46,8 +47,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """
     bound_batches(spark)
     groups = near_duplicates.group_duplicates(docs)
-    gone = groups.where("doc_id != group").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    gone = materialize(groups.where("doc_id != group").select("doc_id"), "copies")
+    return without_keys(docs, "doc_id", gone)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

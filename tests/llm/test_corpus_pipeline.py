@@ -50,3 +50,19 @@ def test_each_stage_keeps_clean_documents_and_all_columns(spark, folder):
 def test_an_empty_table_stays_empty(spark, folder):
     assert os.environ["TOKENIZER_DIR"]
     assert [df.count() for df in run(spark, folder, [(1, None)])] == [0] * 5
+
+
+def test_only_possible_copies_move_when_copies_are_dropped(spark, folder, capsys):
+    words = [f"word{i}" for i in range(60)]
+    rows = [(1, " ".join(words)), (2, " ".join(words)), (3, "another text"), (None, " ".join(words)), (4, None)]
+    docs = corpus_pipeline.materialize(spark.createDataFrame(rows, "doc_id long, text string"), "docs")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        single = corpus_pipeline.keep_one_of_each(spark, docs, folder)
+        assert sorted((r["doc_id"] or 0, r["text"]) for r in single.collect() if r["text"]) == [(0, rows[0][1]), (1, rows[0][1]), (3, "another text")]
+        assert single.count() == 4
+        single.explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in capsys.readouterr().out
